@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB) for queries whose result SQL can state."""
+
+QUERIES: dict[str, str] = {}
