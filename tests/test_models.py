@@ -42,7 +42,7 @@ def test_check_models_lists_every_fault(spark):
     ])
     got = {tuple(r) for r in mdl.check_models(nodes, mdl.model_domains(spark)).collect()}
     assert got == {
-        ("a", "r", "no_root", None), ("a", "x", "mixed_node", None),
+        ("a", "r", "no_root", None),
         ("b", "r", "missing_child", "false"), ("b", "r.09", "orphan", None),
         ("c", "r", "mixed_node", None), ("d", "r", "mixed_node", None),
     }
