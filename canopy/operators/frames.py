@@ -39,6 +39,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a frame with a short lineage that several steps read.
+
+    Lost blocks are recomputed from that short lineage; frames whose lineage
+    grows with a loop go through ``materialize`` instead.
+    """
+    return df.persist()
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting ``df``; larger tables are shuffled."""
     if df.count() <= limit:

@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import UNKNOWN
-from canopy.operators.frames import broadcast_if_small, materialize
+from canopy.operators.frames import broadcast_if_small, keep, materialize
 from canopy.operators.stats import GAIN_DECIMALS, gain_column
 
 NODE_COLUMNS = [
@@ -243,7 +243,7 @@ def fit_tree(
         raise ValueError("at most 62 attributes are supported")
     gain_column(criterion)
     spark = rows.sparkSession
-    dom = materialize(domain_widths(domains.filter(F.col("attribute").isin(attrs))))
+    dom = keep(domain_widths(domains.filter(F.col("attribute").isin(attrs))))
     dvals = dom.select(
         F.col("attribute").alias("split_attribute"), F.col("value").alias("_v"), "ordinal", "_width"
     )
@@ -354,7 +354,7 @@ def route(
         .groupBy(*keys, "_parent", "_attr", "_edge")
         .agg(F.min("_child").alias("_child"))
     )
-    edges = broadcast_if_small(materialize(edges))
+    edges = broadcast_if_small(keep(edges))
     leaves = nodes.select(
         *keys, F.col("node_id").alias("leaf_id"), F.col("prediction").alias("_pred")
     )

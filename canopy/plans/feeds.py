@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canopy.operators import features as feat
 from canopy.operators import sketches
 from canopy.operators import versions
-from canopy.operators.frames import materialize
+from canopy.operators.frames import keep
 from canopy.plans import training
 from canopy.plans.common import output_path, write_table
 from canopy.plans.reviews import profile_of
@@ -67,7 +67,7 @@ def evaluate_lines(spark: SparkSession, indexed: DataFrame, out_dir: str) -> Dat
     """
     parsed = ingest_lines(spark, indexed, out_dir)
     write_table(profile_of(spark, parsed), f"{out_dir}/profile")
-    counts = materialize(training.split_counts(parsed))
+    counts = keep(training.split_counts(parsed))
     return training.evaluate_counts(spark, counts, out_dir)
 
 
@@ -111,7 +111,7 @@ def train_evaluate_current(spark: SparkSession, data_dir: str) -> DataFrame:
             "verified_purchase", "review_body"]
     current = versions.latest_versions(read_reviews(spark, data_dir).select(*cols))
     training.quarantine_reviews(current, f"{out}/quarantine")
-    counts = materialize(training.split_counts(feat.parse_reviews(current)))
+    counts = keep(training.split_counts(feat.parse_reviews(current)))
     return training.evaluate_counts(spark, counts, out)
 
 

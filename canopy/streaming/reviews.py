@@ -204,9 +204,13 @@ def score_reviews(
 def accuracy_by_day(
     stream: DataFrame, nodes: DataFrame, attributes: list[str], out_dir: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Running accuracy of a model per arrival day (UTC date of received_at)."""
+    """Running accuracy of a model per arrival day.
+
+    The day is the UTC calendar date of ``received_at`` (from epoch seconds, so
+    the session time zone plays no part).
+    """
     scored = _scored(stream, nodes, attributes)
-    day = F.to_date(F.col("received_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
     agg = scored.groupBy(day.alias("arrival_day")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(correct(TARGET)).alias("n_correct"),
