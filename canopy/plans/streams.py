@@ -9,6 +9,9 @@ its checkpoint and processes nothing twice.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from canopy.operators import models as mdl
@@ -20,8 +23,15 @@ from canopy.streaming import reviews as sr
 STREAM_MODEL = "helpful-2015-08-a"
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    return output_path(spark, name, "out"), output_path(spark, name, "checkpoint")
+def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Output and checkpoint folders of one job over one source folder.
+
+    The folders are keyed by the source folder, so a job over another folder
+    never resumes this one's checkpoint, while a rerun over the same folder
+    resumes it and processes only what is new.
+    """
+    source = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, name, source, "out"), output_path(spark, name, source, "checkpoint")
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +43,7 @@ def _run(query) -> None:
 
 
 def streaming_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_ingest_reviews")
+    out, ck = _paths(spark, "streaming_ingest_reviews", data_dir)
     stream = _reviews(spark, data_dir)
     _run(sr.ingest_reviews(stream, out, ck))
     schema = parse_reviews(stream, ["review_id", "received_at"]).schema
@@ -41,31 +51,31 @@ def streaming_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_dedupe_reviews")
+    out, ck = _paths(spark, "streaming_dedupe_reviews", data_dir)
     _run(sr.dedupe_reviews(_reviews(spark, data_dir), out, ck))
     return spark.read.parquet(f"{out}/rows")
 
 
 def streaming_upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_upsert_reviews")
+    out, ck = _paths(spark, "streaming_upsert_reviews", data_dir)
     _run(sr.upsert_reviews(_reviews(spark, data_dir), out, ck))
     return sr.current_reviews(spark, out)
 
 
 def streaming_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_value_counts")
+    out, ck = _paths(spark, "streaming_value_counts", data_dir)
     _run(sr.value_counts(_reviews(spark, data_dir), out, ck))
     return spark.read.parquet(f"{out}/counts")
 
 
 def streaming_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_information_gain")
+    out, ck = _paths(spark, "streaming_information_gain", data_dir)
     _run(sr.information_gain(_reviews(spark, data_dir), out, ck))
     return spark.read.parquet(f"{out}/gains")
 
 
 def streaming_daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_daily_label_counts")
+    out, ck = _paths(spark, "streaming_daily_label_counts", data_dir)
     _run(sr.daily_label_counts(_reviews(spark, data_dir), out, ck))
     return spark.read.parquet(f"{out}/counts")
 
@@ -78,20 +88,20 @@ def _stream_model(spark: SparkSession, data_dir: str, model_id: str = STREAM_MOD
 
 
 def streaming_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_score_reviews")
+    out, ck = _paths(spark, "streaming_score_reviews", data_dir)
     nodes = _stream_model(spark, data_dir).drop("model_id")
     _run(sr.score_reviews(_reviews(spark, data_dir), nodes, MODEL_ATTRIBUTES, out, ck))
     return spark.read.parquet(f"{out}/predictions")
 
 
 def streaming_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_accuracy_by_day")
+    out, ck = _paths(spark, "streaming_accuracy_by_day", data_dir)
     nodes = _stream_model(spark, data_dir).drop("model_id")
     _run(sr.accuracy_by_day(_reviews(spark, data_dir), nodes, MODEL_ATTRIBUTES, out, ck))
     return spark.read.parquet(f"{out}/accuracy")
 
 
 def streaming_refit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_refit_tree")
+    out, ck = _paths(spark, "streaming_refit_tree", data_dir)
     _run(sr.refit_tree(_reviews(spark, data_dir), out, ck))
     return sr.latest_model(spark, out)
