@@ -89,10 +89,16 @@ def _brute(spark, data_dir, criterion, threshold=500, keys=None):
 
 
 @pytest.mark.parametrize("criterion", ["joint", "shannon"])
-def test_reviews_tree_matches_brute_force(spark, sf001, criterion):
-    counts = training.review_counts(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reviews_tree_matches_brute_force(spark, criterion, folder):
+    import os
+
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    counts = training.review_counts(spark, data_dir)
     nodes, _ = training.fit_counts(counts, spark, criterion)
-    _same_tree([tuple(r) for r in nodes.select(*NODE_COLUMNS).collect()], _brute(spark, sf001, criterion))
+    _same_tree([tuple(r) for r in nodes.select(*NODE_COLUMNS).collect()], _brute(spark, data_dir, criterion))
 
 
 def test_threshold_sweep_matches_separate_fits(spark, sf0001):
