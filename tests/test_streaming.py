@@ -68,3 +68,67 @@ def test_refit_tree_ends_with_the_batch_tree(spark, sf0001):
     out = _run_in_two_parts(spark, sf0001, sr.refit_tree, parts=3)
     nodes, _ = training.fit_counts(training.review_counts(spark, sf0001), spark)
     _same(sr.latest_model(spark, out), nodes)
+
+
+def test_daily_counts_and_scoring_survive_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from canopy.operators import models as mdl
+    from canopy.plans import stored
+
+    out = _run_in_two_parts(spark, sf001, sr.daily_label_counts)
+    raw = spark.read.parquet(os.path.join(sf001, "reviews.parquet"))
+    f = feat.parse_reviews(raw, ["review_date"])
+    want = (
+        f.filter(F.col("review_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+        .groupBy(F.to_date("review_date").alias("review_day"), "helpful_vote")
+        .count()
+    )
+    _same(spark.read.parquet(f"{out}/counts").select("review_day", "helpful_vote", "n_rows"), want)
+
+    nodes = stored.stored_models(spark, sf001)
+    one = nodes.filter(F.col("model_id") == "helpful-2015-08-a").drop("model_id")
+    attrs = stored.MODEL_ATTRIBUTES
+
+    def score(stream, o, ck):
+        return sr.score_reviews(stream, one, attrs, o, ck)
+
+    out = _run_in_two_parts(spark, sf001, score)
+    batch = mdl.score_with_models(
+        stored.scoring_rows(spark, sf001, ("review_id", "received_at")),
+        nodes.filter(F.col("model_id") == "helpful-2015-08-a"), attrs,
+    ).select("review_id", "received_at", "leaf_id", "prediction")
+    _same(spark.read.parquet(f"{out}/predictions"), batch)
+
+    def by_day(stream, o, ck):
+        return sr.accuracy_by_day(stream, one, attrs, o, ck)
+
+    out = _run_in_two_parts(spark, sf001, by_day)
+    got = spark.read.parquet(f"{out}/accuracy")
+    assert got.agg(F.sum("n_rows")).first()[0] == batch.count()
+
+
+def test_file_ingest_handles_each_file_once(spark, sf0001):
+    from canopy.sources import lines
+    from canopy.sources.tables import read_review_lines
+
+    indexed = lines.row_index(read_review_lines(spark, sf0001))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root, out, ck = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ck")
+    files = {}
+    for r in indexed.orderBy("file_name", "line_index").collect():
+        files.setdefault(r["file_name"], []).append(r["line"])
+    names = sorted(files)
+    for i, name in enumerate(names):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as h:
+            h.write("\n".join(files[name]) + "\n")
+        if i == 0:
+            sr.ingest_files(spark, root, out, ck, max_files_per_trigger=1).awaitTermination()
+    sr.ingest_files(spark, root, out, ck, max_files_per_trigger=1).awaitTermination()
+    sr.ingest_files(spark, root, out, ck, max_files_per_trigger=1).awaitTermination()
+    want = lines.parse_review_lines(indexed)
+    _same(sr.read_batches(spark, f"{out}/features", want.schema), want)
+    bad = lines.validate_review_lines(indexed)
+    _same(sr.read_batches(spark, f"{out}/quarantine", bad.schema), bad)
