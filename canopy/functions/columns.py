@@ -21,7 +21,7 @@ UNKNOWN = "unknown"
 STAR_CUTOFF = 3
 LENGTH_CUTOFF = 200
 
-# Hash split: seed and train weight of the original job (80/20, seed 12345).
+# Hash split: default seed and train weight (80/20, seed 12345).
 SPLIT_SEED = 12345
 TRAIN_FRACTION = 0.8
 

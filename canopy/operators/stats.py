@@ -11,7 +11,7 @@ Two gain formulas are offered:
     joint   H(T) - sum_a (n_a/N) * sum_t -(n_ta/N)   * log2(n_ta/N)
     shannon H(T) - sum_a (n_a/N) * sum_t -(n_ta/n_a) * log2(n_ta/n_a)
 
-``joint`` is the formula of the original review job (it divides the inner
+``joint`` is the default and the one the review jobs use (it divides the inner
 proportions by all rows, can be negative, and scores a perfect balanced
 predictor 0.5); ``shannon`` is the textbook definition.
 """

@@ -1,6 +1,6 @@
 """Multiway ID3 classification trees grown level by level on Spark.
 
-Training follows the ID3 rules of the original review job:
+Training follows these ID3 rules:
 
 * a node is a leaf when it has fewer than ``threshold`` rows, no attribute
   left on its path, or at most one label; it predicts its majority label

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the document gain ranking."""
+"""Check SQL (DuckDB dialect) for the document gain ranking."""
 
 GAIN_RANKING_DOCUMENTS_SQL = r"""
 WITH rows AS (

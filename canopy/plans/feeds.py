@@ -59,7 +59,7 @@ def ingest_review_files(spark: SparkSession, files_root: str, out_dir: str) -> D
 
 
 def evaluate_lines(spark: SparkSession, indexed: DataFrame, out_dir: str) -> DataFrame:
-    """The whole original program from delivered lines.
+    """The whole review job from delivered lines.
 
     Ingests (features + quarantine), records the load profile of the parsed
     lines at ``<out_dir>/profile``, then splits, trains, stores the model,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the review queries.
+"""Check SQL (DuckDB dialect) for the review queries.
 
 Each constant states, over the ``reviews`` table, what the query of the same
 purpose in ``canopy.plans`` returns. They serve as independent checks of the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-model checks."""
+"""Check SQL (DuckDB dialect) for the stored-model checks."""
 
 CHECK_MODELS_SQL = """
 WITH nodes AS (SELECT DISTINCT * FROM tree_nodes),

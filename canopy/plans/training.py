@@ -1,6 +1,6 @@
 """Train, score and evaluate helpfulness trees on the review feed.
 
-The jobs follow the original review program: parse the feed, split it 80/20
+The jobs cover the whole helpfulness workflow: parse the feed, split it 80/20
 by a seeded hash of the review id, grow an ID3 tree on the train side
 (threshold 500, four features, target ``helpful_vote``), score the test side
 and report the accuracy and the tree.
@@ -88,7 +88,7 @@ def _fit_and_store(spark: SparkSession, data_dir: str, name: str, criterion: str
 
 
 def id3_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The helpfulness tree's node table (reference gain), written and read back."""
+    """The helpfulness tree's node table (joint gain), written and read back."""
     return _fit_and_store(spark, data_dir, "id3_fit", "joint")
 
 
@@ -227,7 +227,7 @@ def _train_evaluate(spark: SparkSession, data_dir: str, name: str, criterion: st
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job end to end: quarantine, split, train, store, score, report."""
+    """The whole job end to end: quarantine, split, train, store, score, report."""
     return _train_evaluate(spark, data_dir, "train_evaluate", "joint")
 
 

@@ -8,7 +8,7 @@ lines of that file in earlier splits (a small per-split count table) plus its
 rank inside its own split. No step gathers a whole file, however large, into
 one task.
 
-Validation follows the original job's parser: fields are the pieces between
+Validation rules: fields are the pieces between
 tabs with no quoting; a data line needs at least 14 fields (a missing body,
 field 13 empty, reads as empty text); the star rating (field 7) and helpful
 votes (field 8) must read as integers. Blank lines are skipped, not reported.

@@ -142,7 +142,7 @@ def value_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool =
 
 
 def information_gain(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Reference gain of each feature over all rows so far, after every batch."""
+    """Joint gain of each feature over all rows so far, after every batch."""
     f = feat.parse_reviews(stream)
     combos = f.groupBy(*[feat.as_text(a).alias(a) for a in ATTRIBUTES]).agg(F.count("*").alias("n"))
 

@@ -38,6 +38,7 @@ def sample_features(spark):
     return spark.createDataFrame(rows, FEATURE_SCHEMA)
 
 
+# Made-up review rows for the tests; no real products or people.
 def review_row(review_id, star="5", votes="0", vine="N", verified="Y", body="ok", category="Toys",
                received=None, date="2015-08-31"):
     import datetime as dt

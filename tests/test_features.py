@@ -5,7 +5,7 @@ from canopy.operators import features as feat
 from fixtures import REVIEW_COLUMNS, review_row
 
 
-def test_edge_cases_parse_as_the_original_job(spark):
+def test_edge_cases_follow_the_parsing_rules(spark):
     # Made-up review rows covering each parsing rule.
     rows = [
         review_row("a", star="2"),
