@@ -28,10 +28,7 @@ def materialize(df: DataFrame) -> DataFrame:
     lineage.
     """
     if checkpoint_dir(df):
-        kept = df.persist()
-        cut = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return cut
+        return df.checkpoint(eager=True)
     spark = df.sparkSession
     base = spark.conf.get("spark.sql.warehouse.dir")
     path = posixpath.join(base, "canopy-frames", uuid.uuid4().hex)

@@ -10,6 +10,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df) -> str:
+    """The adaptive plan as it ran, after runtime statistics re-planned it."""
+    df.write.format("noop").mode("overwrite").save()
+    return _plan(df)
+
+
 def test_training_counts_scan_the_feed_once_with_pruned_columns(spark, sf001):
     counts = training.split_counts(feat.parse_reviews(read_reviews(spark, sf001)))
     plan = _plan(counts)
@@ -25,10 +31,11 @@ def test_gain_queries_stay_in_the_jvm(spark, sf001):
 
 
 def test_routing_broadcasts_the_model(spark, sf001):
-    counts = training.review_counts(spark, sf001)
-    nodes, levels = training.fit_counts(counts, spark)
+    nodes = training.id3_fit(spark, sf001)
+    levels = nodes.agg({"depth": "max"}).first()[0] + 1
     rows = training._test_rows(spark, sf001)
-    plan = _plan(route(rows, nodes, feat.FEATURES, max_depth=levels - 1))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    scored = _plan(stored.score_reviews(spark, sf001))
+    routed = route(rows, nodes, feat.FEATURES, max_depth=levels - 1)
+    plan = _final_plan(routed)
+    assert plan.count("BroadcastHashJoin") >= levels - 1 and "SortMergeJoin" not in plan
+    scored = _final_plan(stored.score_reviews(spark, sf001))
     assert "SortMergeJoin" not in scored
