@@ -140,3 +140,39 @@ def test_train_evaluate_summary_is_consistent(spark, folder):
     parsed = feat.parse_reviews(read_reviews(spark, data_dir)).count()
     assert row["n_train"] + row["n_test"] == parsed
     assert row["n_correct"] == training.accuracy(spark, data_dir).first()["n_correct"]
+
+
+def test_sampled_ranking_with_the_whole_sample_equals_the_full_ranking(spark, sf001):
+    from canopy.plans import reviews
+
+    full = {r["attribute"]: (r["gain_joint"], r["rank_joint"]) for r in reviews.gain_ranking(spark, sf001).collect()}
+    got = {r["attribute"]: (r["gain_joint"], r["rank_joint"])
+           for r in reviews.sampled_gain_ranking(spark, sf001, fraction=1.0).collect()}
+    assert set(got) == set(full)
+    for a in full:
+        assert got[a][0] == pytest.approx(full[a][0], abs=1e-12) and got[a][1] == full[a][1]
+
+
+def test_tree_rules_match_python_paths(spark, sf0001):
+    models = _models(spark, sf0001)
+    want = set()
+    for m, model in models.items():
+        for node_id, n in model.items():
+            if n["prediction"] is None:
+                continue
+            tests, cur = [], n
+            while cur["parent_id"] is not None:
+                tests.append(f"{cur['edge_attribute']} = {cur['edge_value']}")
+                cur = model[cur["parent_id"]]
+            want.add((m, node_id, n["depth"], " AND ".join(reversed(tests)), n["prediction"], n["n_rows"]))
+    got = {tuple(r) for r in stored.tree_rules(spark, sf0001).collect()}
+    assert got == want
+
+
+def test_level_summary_rows_flow_down_the_tree(spark, sf001):
+    levels = {r["depth"]: r for r in training.id3_levels(spark, sf001).collect()}
+    nodes = training.id3_fit(spark, sf001).collect()
+    assert levels[0]["n_rows"] == sum(r["n_rows"] for r in nodes if r["depth"] == 0)
+    for d in range(max(levels)):
+        split_rows = sum(r["n_rows"] for r in nodes if r["depth"] == d and r["split_attribute"])
+        assert levels[d + 1]["n_rows"] == split_rows
