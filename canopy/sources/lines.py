@@ -9,9 +9,12 @@ rank inside its own split. No step gathers a whole file, however large, into
 one task.
 
 Validation rules: fields are the pieces between
-tabs with no quoting; a data line needs at least 14 fields (a missing body,
-field 13 empty, reads as empty text); the star rating (field 7) and helpful
-votes (field 8) must read as integers. Blank lines are skipped, not reported.
+tabs with no quoting, taken by position in the 15-field review layout. The
+star rating (field 7) and helpful votes (field 8) must be present and read as
+integers; a line too short to hold both is reported as ``too_few_fields``. A
+missing body (a line cut short before field 13) reads as empty text, missing
+flags read as false, and fields past the fifteenth are ignored. Blank lines are
+skipped, not reported.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from canopy.operators import features as feat
 
 # Field positions in the 15-field review TSV layout (0-based).
 REVIEW_ID, STAR_RATING, HELPFUL_VOTES, VINE, VERIFIED, BODY = 2, 7, 8, 10, 11, 13
-MIN_FIELDS = 14
+# Fewest fields that still hold the rating and the vote count.
+MIN_FIELDS = HELPFUL_VOTES + 1
 
 # Reasons given to data lines that cannot be parsed.
 TOO_FEW_FIELDS = "too_few_fields"
