@@ -332,3 +332,31 @@ def mode_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def feature_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and helpful share per observed combination of the four features.
+
+    This is the count table the trees learn from, one row per (star_rating,
+    review_length, vine, verified_purchase) that occurs.
+    """
+    f = features(spark, data_dir)
+    g = f.groupBy(*FEATURES).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col(TARGET) == HELPFUL).alias("n_helpful")
+    )
+    return g.withColumn("helpful_share", F.col("n_helpful") / F.col("n_rows"))
+
+
+def daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed reviews per review day and label (rows without a valid date left out)."""
+    f = features(spark, data_dir, ("review_date",))
+    day = F.when(
+        F.col("review_date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+        F.try_to_date(F.col("review_date"), "yyyy-MM-dd"),
+    )
+    return (
+        f.select(day.alias("review_day"), TARGET)
+        .filter(F.col("review_day").isNotNull())
+        .groupBy("review_day", TARGET)
+        .agg(F.count("*").alias("n_rows"))
+    )

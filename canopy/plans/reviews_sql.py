@@ -349,3 +349,12 @@ WHERE regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
   AND try_strptime(review_date, '%Y-%m-%d') IS NOT NULL
 GROUP BY ALL
 """
+
+FEATURE_COMBINATIONS_SQL = PARSED + """
+SELECT star_rating, review_length, vine, verified_purchase, count(*) AS n_rows,
+  count(*) FILTER (WHERE helpful_vote = 'Helpful') AS n_helpful,
+  count(*) FILTER (WHERE helpful_vote = 'Helpful') / count(*) AS helpful_share
+FROM parsed GROUP BY ALL
+"""
+
+DAILY_LABEL_COUNTS_SQL = STREAMING_DAILY_LABEL_COUNTS_SQL
