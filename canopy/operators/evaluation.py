@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.columns import UNKNOWN
 
 
 def correct(label: str = "helpful_vote", prediction: str = "prediction"):
@@ -66,6 +65,3 @@ def leaf_accuracy(
         F.try_divide(F.col("n_correct").cast("double"), F.col("n_test")).alias("accuracy"),
     )
 
-
-def is_unknown(prediction: str = "prediction"):
-    return F.col(prediction) == UNKNOWN
