@@ -19,6 +19,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from canopy.functions.columns import is_train_key
@@ -58,8 +59,11 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of the per-batch outputs written under ``root``."""
-    df = spark.read.schema(schema).option("basePath", root).parquet(posixpath.join(root, "batch=*"))
+    """Union of the per-batch outputs written under ``root`` (empty before any batch)."""
+    try:
+        df = spark.read.schema(schema).option("basePath", root).parquet(posixpath.join(root, "batch=*"))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     return df.drop("batch")
 
 
