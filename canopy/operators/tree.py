@@ -36,9 +36,10 @@ one per product category) in the same passes.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import UNKNOWN
@@ -272,12 +273,15 @@ def fit_tree(
     levels: list[DataFrame] = []
     cached: list[DataFrame] = [dom, level_rows]
     for _ in range(len(attrs) + 1):
+        counter = Observation(f"splits-{uuid.uuid4().hex}")
         decided = materialize(
-            node_decisions(level_rows, frontier, attrs, target, threshold, criterion, keys)
+            node_decisions(level_rows, frontier, attrs, target, threshold, criterion, keys).observe(
+                counter, F.count_if(F.col("split_attribute").isNotNull()).alias("n")
+            )
         )
         levels.append(decided.drop("_pos", "_used"))
         splits = decided.filter(F.col("split_attribute").isNotNull())
-        if splits.isEmpty():
+        if not counter.get["n"]:
             break
         bit = F.expr("shiftleft(1, _pos)")
         frontier = splits.join(dvals, "split_attribute").select(
