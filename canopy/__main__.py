@@ -1,6 +1,6 @@
 """Run one job from the command line and print its result.
 
-    spark-submit --py-files canopy.zip -m canopy train_evaluate /data/reviews_folder
+    spark-submit --py-files canopy.zip canopy/__main__.py train_evaluate /data/reviews_folder
     python -m canopy gain_ranking /data/reviews_folder --rows 20
 
 The job name is a function of ``canopy.plans`` taking (spark, data_dir); jobs
