@@ -295,8 +295,7 @@ def fit_tree(
         )
         moves = splits.select(*keys, F.col("node_id").alias("_node"), "split_attribute", "_pos")
         level_rows = (
-            level_rows.drop("_pos")
-            .join(moves, keys + ["_node"])
+            level_rows.join(moves, keys + ["_node"])
             .withColumn("_v", _case_value(F.col("split_attribute"), attrs))
             .join(dvals, ["split_attribute", "_v"])
             .select(

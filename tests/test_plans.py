@@ -1,5 +1,8 @@
 """Physical plans: one pruned scan for training, no Python UDFs, broadcast routing."""
 
+import contextlib
+import io
+
 from canopy.operators import features as feat
 from canopy.operators.tree import route
 from canopy.plans import reviews, stored, training
@@ -7,11 +10,14 @@ from canopy.sources.tables import read_reviews
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan text, as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _final_plan(df) -> str:
-    """The adaptive plan as it ran, after runtime statistics re-planned it."""
     df.write.format("noop").mode("overwrite").save()
     return _plan(df)
 
