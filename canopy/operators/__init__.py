@@ -1,0 +1 @@
+"""DataFrame operators: review features, statistics, ID3 trees, scoring, models, versions and sketches."""
