@@ -68,6 +68,8 @@ def test_refit_tree_ends_with_the_batch_tree(spark, sf0001):
     out = _run_in_two_parts(spark, sf0001, sr.refit_tree, parts=3)
     nodes, _ = training.fit_counts(training.review_counts(spark, sf0001), spark)
     _same(sr.latest_model(spark, out), nodes)
+    versions = spark.read.parquet(f"{out}/versions").select("version").distinct().count()
+    assert versions == 3
 
 
 def test_daily_counts_and_scoring_survive_restart(spark, sf001):
