@@ -11,6 +11,7 @@ session.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,20 @@ from canopy.plans import documents, feeds, reviews, stored, streams, training
 MODULES = (reviews, training, feeds, stored, documents, streams)
 
 
+def _is_job(fn, module) -> bool:
+    if not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+        return False
+    params = list(inspect.signature(fn).parameters)
+    return params[:2] == ["spark", "data_dir"]
+
+
 def find_job(name: str):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if not name.startswith("_") and _is_job(fn, module):
             return fn
-    raise SystemExit(f"unknown job {name!r}")
+    jobs = sorted(n for m in MODULES for n, f in vars(m).items() if not n.startswith("_") and _is_job(f, m))
+    raise SystemExit(f"unknown job {name!r}; jobs: {', '.join(jobs)}")
 
 
 def main() -> None:
