@@ -1,52 +1,51 @@
-"""Helpers for iterative plans: cutting lineage and size-checked broadcasts."""
+"""Tables written between the steps of a job, so that loops restart from a scan."""
 
 from __future__ import annotations
 
-import posixpath
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-# Largest table the routing joins broadcast to every task (rows).
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor sees, from ``spark.checkpoint.dir``.
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    return df.sparkSession.sparkContext.getCheckpointDir()
+    A local session without one gets a new temporary folder. A cluster session
+    must name one, because its executors don't share their own disks.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="canopy-"))
+    return sc.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder; it is removed when the session's JVM ends."""
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a checkpoint folder configured (``spark.checkpoint.dir``), the rows are
-    checkpointed there. Without one, they are written as a Parquet table under
-    the session's warehouse folder and read back. Either way they sit in a
-    shared folder, so a lost executor does not force the loop that built them
-    to be replayed, and later plans start from a scan instead of the whole
-    lineage.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: a lost executor doesn't cause the steps before it to
+    run again, and the next plan starts from a scan of the stored columns.
     """
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
     spark = df.sparkSession
-    base = spark.conf.get("spark.sql.warehouse.dir")
-    path = posixpath.join(base, "canopy-frames", uuid.uuid4().hex)
+    path = scratch_path(spark)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Cache a frame with a short lineage that several steps read.
-
-    Lost blocks are recomputed from that short lineage; frames whose lineage
-    grows with a loop go through ``materialize`` instead.
-    """
+    """Cache a frame with a short lineage that several steps read."""
     return df.persist()
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting ``df``; larger tables are shuffled."""
-    if df.count() <= limit:
-        return F.broadcast(df)
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df
