@@ -74,7 +74,7 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     pairs_col = free_name(docs, "pairs")
     repeated = hashed.withColumn(pairs_col, F.when(F.size(F.array_distinct(w)) < F.size(w), pairs))
     p = F.col(pairs_col)
-    same = lambda x, k: F.coalesce(F.get(p, k - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(
+    same = lambda x, k: F.coalesce(F.get(p, k - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(
         F.get(p, k + 1)["h"] == x["h"], F.lit(False)
     )
     found = repeated.withColumn(starts, F.sort_array(F.transform(F.filter(p, same), lambda x: x["i"])))
