@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import packing, quality_model, simhash, substrings, toxicity
+from canopy.llm import packing, pieces, quality_model, search, simhash, substrings, toxicity
 from canopy.llm import personal_data as pii
 from canopy.llm import quality_rules as rules
 from canopy.llm.samples import labelled_texts
@@ -83,3 +83,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learned from three quarters of the labels."""
     return _classified(spark, data_dir, toxicity, "toxic", _fold(4) == 2, toxicity.THRESHOLD)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), search.whole_numbers(F.col("embedding"), 64).alias("v")
+    )
+    return search.search(vectors, F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether they decode to the same text."""
+    model = rank_file(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    both = pieces.decoded(pieces.encoded(documents, model), model)
+    same = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), same)
