@@ -105,9 +105,9 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
         .select(
             "review_id",
             "received_at",
+            F.col("_reason").alias("reason"),
             "star_rating",
             "helpful_votes",
-            F.col("_reason").alias("reason"),
         )
     )
 
@@ -130,13 +130,9 @@ def bin_review_length(reviews: DataFrame) -> DataFrame:
 
 
 def yn_flags(reviews: DataFrame) -> DataFrame:
-    """The raw vine and verified-purchase flags with their boolean readings."""
+    """The vine and verified-purchase flags read as booleans, per review row."""
     return reviews.select(
-        "review_id",
-        F.col("vine").alias("vine_raw"),
-        yn_flag("vine").alias("vine"),
-        F.col("verified_purchase").alias("verified_purchase_raw"),
-        yn_flag("verified_purchase").alias("verified_purchase"),
+        "review_id", yn_flag("vine").alias("vine_flag"), yn_flag("verified_purchase").alias("verified_flag")
     )
 
 

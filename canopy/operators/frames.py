@@ -40,12 +40,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a frame with a short lineage that several steps read."""
-    return df.persist()
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    return df

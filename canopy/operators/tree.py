@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.columns import UNKNOWN
-from canopy.operators.frames import broadcast_if_small, keep, materialize
+from canopy.operators.frames import materialize
 from canopy.operators.stats import GAIN_DECIMALS, gain_column
 
 NODE_COLUMNS = [
@@ -127,7 +127,6 @@ def node_decisions(
     decision costs two shuffles. A node's cells number at most
     (sum of domain sizes + 1) * labels, whatever the data size.
     """
-    full_mask = (1 << len(attributes)) - 1
     node_key = keys + ["_node"]
     limit = F.col(threshold) if isinstance(threshold, str) else F.lit(int(threshold))
     entries = [F.struct(F.lit(-1).alias("p"), F.lit("").alias("v"))] + [
@@ -137,7 +136,7 @@ def node_decisions(
     exploded = level_rows.select(
         *node_key, "_used", target, "n", F.explode(F.array(*entries)).alias("_c")
     ).select(*node_key, target, "n", F.col("_c.p").alias("position"), F.col("_c.v").alias("value"), "_used")
-    unused = (F.col("position") < 0) | (F.expr("shiftright(_used, position) & 1") == 0)
+    unused = (F.col("position") < 0) | ~F.array_contains("_used", F.col("position"))
     cells = (
         exploded.filter(unused)
         .groupBy(*node_key, "position", "value", target)
@@ -193,7 +192,7 @@ def node_decisions(
         F.col("n_total").isNotNull()
         & (F.col("n_total") >= limit)
         & (F.col("n_labels") > 1)
-        & (F.col("_used") != full_mask)
+        & (F.size("_used") < len(attributes))
         & (F.col("_b.position") >= 0),
         F.lit(False),
     )
@@ -233,18 +232,16 @@ def fit_tree(
     ``threshold`` is the minimum node size to split, or the name of a key
     column holding one per tree.
 
-    Each level's decisions are checkpointed (lineage cut in the session's
-    checkpoint folder); the count rows moving down the tree are cached.
+    Each level's decisions and the count rows that move on are stored in the
+    session's shared folder, so a level costs the same however deep it lies.
     """
     keys = list(keys)
     attrs = list(attributes)
     if not attrs:
         raise ValueError("at least one attribute is needed")
-    if len(attrs) > 62:
-        raise ValueError("at most 62 attributes are supported")
     gain_column(criterion)
     spark = rows.sparkSession
-    dom = keep(domain_widths(domains.filter(F.col("attribute").isin(attrs))))
+    dom = materialize(domain_widths(domains.filter(F.col("attribute").isin(attrs))))
     dvals = dom.select(
         F.col("attribute").alias("split_attribute"), F.col("value").alias("_v"), "ordinal", "_width"
     )
@@ -259,7 +256,8 @@ def fit_tree(
         )
         .agg(w.alias("n"))
     )
-    level_rows = counts.withColumn("_node", F.lit(ROOT)).withColumn("_used", F.lit(0)).persist()
+    unused = F.array().cast("array<int>")
+    level_rows = materialize(counts.withColumn("_node", F.lit(ROOT)).withColumn("_used", unused))
     roots = level_rows.select(*keys).distinct() if keys else spark.range(1).select()
     frontier = roots.select(
         *keys,
@@ -268,10 +266,9 @@ def fit_tree(
         F.lit(0).alias("depth"),
         F.lit(None).cast("string").alias("edge_attribute"),
         F.lit(None).cast("string").alias("edge_value"),
-        F.lit(0).alias("_used"),
+        unused.alias("_used"),
     )
     levels: list[DataFrame] = []
-    cached: list[DataFrame] = [dom, level_rows]
     for _ in range(len(attrs) + 1):
         counter = Observation(f"splits-{uuid.uuid4().hex}")
         decided = materialize(
@@ -283,7 +280,7 @@ def fit_tree(
         splits = decided.filter(F.col("split_attribute").isNotNull())
         if not counter.get["n"]:
             break
-        bit = F.expr("shiftleft(1, _pos)")
+        used = F.array_append("_used", F.col("_pos")).alias("_used")
         frontier = splits.join(dvals, "split_attribute").select(
             *keys,
             _child_id(F.col("node_id"), F.col("ordinal"), F.col("_width")).alias("node_id"),
@@ -291,10 +288,10 @@ def fit_tree(
             (F.col("depth") + 1).alias("depth"),
             F.col("split_attribute").alias("edge_attribute"),
             F.col("_v").alias("edge_value"),
-            F.col("_used").bitwiseOR(bit).alias("_used"),
+            used,
         )
         moves = splits.select(*keys, F.col("node_id").alias("_node"), "split_attribute", "_pos")
-        level_rows = (
+        level_rows = materialize(
             level_rows.join(moves, keys + ["_node"])
             .withColumn("_v", _case_value(F.col("split_attribute"), attrs))
             .join(dvals, ["split_attribute", "_v"])
@@ -304,14 +301,10 @@ def fit_tree(
                 target,
                 "n",
                 _child_id(F.col("_node"), F.col("ordinal"), F.col("_width")).alias("_node"),
-                F.col("_used").bitwiseOR(bit).alias("_used"),
+                used,
             )
-            .persist()
         )
-        cached.append(level_rows)
     nodes = reduce(DataFrame.unionByName, levels).select(*keys, *NODE_COLUMNS)
-    for c in cached:
-        c.unpersist()
     return nodes, len(levels)
 
 
@@ -335,8 +328,7 @@ def route(
     matches, routing stops there and the prediction is ``'unknown'``; a node
     with a prediction always ends the route. ``keys``
     select the tree of each row (model or category). One join per level with
-    the edge table, broadcast after a size check, so the big side is never
-    shuffled when the model is small.
+    the stored edge table, which Spark broadcasts when it is small.
     """
     keys = list(keys)
     if max_depth is None:
@@ -357,7 +349,7 @@ def route(
         .groupBy(*keys, "_parent", "_attr", "_edge")
         .agg(F.min("_child").alias("_child"))
     )
-    edges = broadcast_if_small(keep(edges))
+    edges = materialize(edges)
     leaves = nodes.select(
         *keys, F.col("node_id").alias("leaf_id"), F.col("prediction").alias("_pred")
     )
@@ -376,7 +368,7 @@ def route(
             F.coalesce(F.col("e._child"), F.col("r._at")).alias("_at"),
         )
     out = cur.withColumnRenamed("_at", "leaf_id").join(
-        broadcast_if_small(leaves), keys + ["leaf_id"], "left"
+        leaves, keys + ["leaf_id"], "left"
     )
     return out.select(
         *cols, "leaf_id", F.coalesce(F.col("_pred"), F.lit(UNKNOWN)).alias("prediction")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Session setting naming the folder the jobs write their tables under.
-OUTPUT_CONF = "canopy.output.dir"
+OUTPUT_CONF = "spark.canopy.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs.
 
-    ``canopy.output.dir`` when set; else a folder under the session's
+    ``spark.canopy.output.dir`` when set; else a folder under the session's
     checkpoint folder; else under its SQL warehouse folder. All of these are
     folders the cluster shares; no machine-local path is chosen here.
     """
@@ -26,10 +27,29 @@ def output_root(spark: SparkSession) -> str:
     return posixpath.join(base, "canopy-output")
 
 
+def source_key(data_dir: str) -> str:
+    """A name for a source folder, so that outputs kept between runs don't mix sources."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
+def merge_versions(spark: SparkSession, path: str, merge) -> DataFrame:
+    """Replace the table kept at ``path`` by ``merge(table)``; None stands for no table yet.
+
+    Every merge writes a new ``version=N`` folder. A version counts once it is complete,
+    so a merge that breaks off leaves the table as it was. Earlier versions stay.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    store = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(f.getPath().getParent().getName().partition("=")[2]) for f in store.globStatus(hadoop) or []]
+    last = max(done, default=0)
+    table = spark.read.parquet(f"{path}/version={last}") if last else None
+    return write_table(merge(table), f"{path}/version={last + 1}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing that table, and read it back."""
     w = df.write.mode("overwrite")

@@ -15,7 +15,7 @@ from canopy.functions.columns import bin_length, is_train_key, utf16_length
 from canopy.operators import evaluation as ev
 from canopy.operators import models as mdl
 from canopy.operators import stats
-from canopy.operators.frames import keep
+from canopy.operators.frames import materialize
 from canopy.operators.tree import fit_tree, observed_domains, route, tree_size
 from canopy.plans.common import output_path, write_table
 from canopy.sources.tables import read_table
@@ -41,7 +41,7 @@ def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_documents(spark, data_dir)
-    return keep(rows.groupBy("is_train", *ATTRIBUTES, TARGET).agg(F.count("*").alias("n")))
+    return materialize(rows.groupBy("is_train", *ATTRIBUTES, TARGET).agg(F.count("*").alias("n")))
 
 
 def gain_ranking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def gain_ranking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, counts: DataFrame):
-    domains = keep(observed_domains(counts, ATTRIBUTES))
+    domains = materialize(observed_domains(counts, ATTRIBUTES))
     train = counts.filter(F.col("is_train"))
     return fit_tree(train, ATTRIBUTES, TARGET, domains, THRESHOLD, weight="n")
 
@@ -86,9 +86,9 @@ def train_evaluate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = write_table(nodes, f"{out}/nodes")
     test = counts.filter(~F.col("is_train"))
     routed = route(test, nodes, ATTRIBUTES, max_depth=max(levels - 1, 0))
-    acc = keep(ev.accuracy_of(routed, label=TARGET, weight="n"))
+    acc = materialize(ev.accuracy_of(routed, label=TARGET, weight="n"))
     text = mdl.tree_text(nodes.withColumn("model_id", F.lit("documents")))
-    mdl.report_text(acc, text).write.mode("overwrite").text(f"{out}/report")
+    mdl.report_text(acc, text).coalesce(1).write.mode("overwrite").text(f"{out}/report")
     size = tree_size(nodes)
     sides = counts.agg(
         F.sum(F.when(F.col("is_train"), F.col("n")).otherwise(0)).cast("long").alias("n_train"),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from canopy.operators import features as feat
 from canopy.operators import sketches
 from canopy.operators import versions
-from canopy.operators.frames import keep
+from canopy.operators.frames import materialize
 from canopy.plans import training
-from canopy.plans.common import output_path, write_table
+from canopy.plans.common import merge_versions, output_path, source_key, write_table
 from canopy.plans.reviews import profile_of
 from canopy.sources import lines
 from canopy.sources.tables import read_review_lines, read_reviews
@@ -67,7 +67,7 @@ def evaluate_lines(spark: SparkSession, indexed: DataFrame, out_dir: str) -> Dat
     """
     parsed = ingest_lines(spark, indexed, out_dir)
     write_table(profile_of(spark, parsed), f"{out_dir}/profile")
-    counts = keep(training.split_counts(parsed))
+    counts = materialize(training.split_counts(parsed))
     return training.evaluate_counts(spark, counts, out_dir)
 
 
@@ -95,9 +95,15 @@ def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the current-version table (one row per review id)."""
-    out = output_path(spark, "upsert_reviews", "current")
-    return write_table(versions.latest_versions(read_reviews(spark, data_dir)), out)
+    """Merge the feed into the stored table of current versions (one row per review id).
+
+    Stored reviews that the feed lacks stay, and merging a feed again changes nothing.
+    """
+    batch = read_reviews(spark, data_dir)
+    out = output_path(spark, "upsert_reviews", source_key(data_dir))
+    return merge_versions(
+        spark, out, lambda stored: versions.merge_latest(batch if stored is None else stored, batch)
+    )
 
 
 def top_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def train_evaluate_current(spark: SparkSession, data_dir: str) -> DataFrame:
             "verified_purchase", "review_body"]
     current = versions.latest_versions(read_reviews(spark, data_dir).select(*cols))
     training.quarantine_reviews(current, f"{out}/quarantine")
-    counts = keep(training.split_counts(feat.parse_reviews(current)))
+    counts = materialize(training.split_counts(feat.parse_reviews(current)))
     return training.evaluate_counts(spark, counts, out)
 
 

@@ -8,8 +8,6 @@ partition reach a shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -330,10 +328,6 @@ def mode_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def feature_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and helpful share per observed combination of the four features.
 

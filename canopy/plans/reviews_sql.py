@@ -93,8 +93,8 @@ SELECT review_id, star_rating, review_length, vine, verified_purchase, helpful_v
 """
 
 VALIDATE_REVIEWS_SQL = PARSED + """
-SELECT review_id, received_at, star_rating, helpful_votes,
-  CASE WHEN rating_int IS NULL THEN 'bad_star_rating' ELSE 'bad_helpful_votes' END AS reason
+SELECT review_id, received_at,
+  CASE WHEN rating_int IS NULL THEN 'bad_star_rating' ELSE 'bad_helpful_votes' END AS reason, star_rating, helpful_votes
 FROM raw WHERE rating_int IS NULL OR votes_int IS NULL
 """
 
@@ -116,8 +116,7 @@ FROM raw
 """
 
 YN_FLAGS_SQL = PARSED + """
-SELECT review_id, vine AS vine_raw, coalesce(vine = 'Y', false) AS vine,
-  verified_purchase AS verified_purchase_raw, coalesce(verified_purchase = 'Y', false) AS verified_purchase
+SELECT review_id, coalesce(vine = 'Y', false) AS vine_flag, coalesce(verified_purchase = 'Y', false) AS verified_flag
 FROM raw
 """
 

@@ -22,7 +22,7 @@ from canopy.functions.columns import category_key, is_train_key
 from canopy.operators import evaluation as ev
 from canopy.operators import features as feat
 from canopy.operators import models as mdl
-from canopy.operators.frames import keep
+from canopy.operators.frames import materialize
 from canopy.operators.tree import NODE_COLUMNS, fit_tree, level_summary, route, tree_size
 from canopy.plans.common import output_path, write_table
 from canopy.sources.tables import read_reviews
@@ -49,7 +49,7 @@ def review_counts(spark: SparkSession, data_dir: str, keys: list[str] = ()) -> D
     f = feat.parse_reviews(read_reviews(spark, data_dir), ["review_id", "product_category"])
     if "category" in keys:
         f = f.withColumn("category", category_key("product_category"))
-    return keep(split_counts(f, keys))
+    return materialize(split_counts(f, keys))
 
 
 def fit_counts(
@@ -191,9 +191,9 @@ def evaluate_counts(
     nodes, levels = fit_counts(counts, spark, criterion, threshold)
     nodes = write_table(nodes, f"{out_dir}/nodes")
     routed = score_counts(counts, nodes, levels)
-    acc = keep(ev.accuracy_of(routed, label=TARGET, weight="n"))
+    acc = materialize(ev.accuracy_of(routed, label=TARGET, weight="n"))
     text = mdl.tree_text(nodes.withColumn("model_id", F.lit("tree")))
-    mdl.report_text(acc, text).write.mode("overwrite").text(f"{out_dir}/report")
+    mdl.report_text(acc, text).coalesce(1).write.mode("overwrite").text(f"{out_dir}/report")
     sides = counts.agg(
         F.sum(F.when(F.col("is_train"), F.col("n")).otherwise(0)).cast("long").alias("n_train"),
         F.sum(F.when(~F.col("is_train"), F.col("n")).otherwise(0)).cast("long").alias("n_test"),
@@ -222,7 +222,7 @@ def _train_evaluate(spark: SparkSession, data_dir: str, name: str, criterion: st
     reviews = read_reviews(spark, data_dir)
     quarantine_reviews(reviews, f"{out}/quarantine")
     f = feat.parse_reviews(reviews)
-    counts = keep(split_counts(f))
+    counts = materialize(split_counts(f))
     return evaluate_counts(spark, counts, out, criterion)
 
 

@@ -8,13 +8,11 @@ lines of that file in earlier splits (a small per-split count table) plus its
 rank inside its own split. No step gathers a whole file, however large, into
 one task.
 
-Validation rules: fields are the pieces between
-tabs with no quoting, taken by position in the 15-field review layout. The
-star rating (field 7) and helpful votes (field 8) must be present and read as
-integers; a line too short to hold both is reported as ``too_few_fields``. A
-missing body (a line cut short before field 13) reads as empty text, missing
-flags read as false, and fields past the fifteenth are ignored. Blank lines are
-skipped, not reported.
+Validation rules: fields are the pieces between tabs with no quoting, taken by
+position in the 15-field review layout. Empty fields at the end of a line don't
+count, and a line with fewer than 14 fields is reported as ``too_few_fields``. The
+star rating (field 7) and helpful votes (field 8) must read as integers. Fields past
+the fifteenth are ignored. Empty lines are skipped, not reported.
 """
 
 from __future__ import annotations
@@ -27,8 +25,8 @@ from canopy.operators import features as feat
 
 # Field positions in the 15-field review TSV layout (0-based).
 REVIEW_ID, STAR_RATING, HELPFUL_VOTES, VINE, VERIFIED, BODY = 2, 7, 8, 10, 11, 13
-# Fewest fields that still hold the rating and the vote count.
-MIN_FIELDS = HELPFUL_VOTES + 1
+# Fewest fields of a whole line: all up to the body.
+MIN_FIELDS = BODY + 1
 
 # Reasons given to data lines that cannot be parsed.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -95,14 +93,12 @@ def _field(i: int) -> Column:
 
 
 def classify_lines(indexed: DataFrame) -> DataFrame:
-    """Data lines (header dropped, blank lines skipped) with fields and ``_reason``."""
-    body = drop_header(indexed).withColumn("_text", strip_cr(F.col("line")))
-    body = body.filter(F.trim(F.col("_text")) != "")
-    t = body.withColumn("fields", F.split(F.col("_text"), "\t", -1)).withColumn(
-        "n_fields", F.size("fields")
-    )
+    """Data lines (header dropped, empty lines skipped) with fields and ``_reason``."""
+    body = drop_header(indexed).withColumn("line", strip_cr(F.col("line"))).filter(F.col("line") != "")
+    filled = F.regexp_replace("line", "\t+\\z", "")
+    t = body.withColumn("fields", F.split(filled, "\t", -1))
     reason = (
-        F.when(F.col("n_fields") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
+        F.when(F.size("fields") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
         .when(parse_int(_field(STAR_RATING)).isNull(), F.lit(feat.BAD_STAR_RATING))
         .when(parse_int(_field(HELPFUL_VOTES)).isNull(), F.lit(feat.BAD_HELPFUL_VOTES))
     )
@@ -110,12 +106,9 @@ def classify_lines(indexed: DataFrame) -> DataFrame:
 
 
 def validate_review_lines(indexed: DataFrame) -> DataFrame:
-    """Data lines that cannot be parsed: (file_name, line_index, n_fields, reason, line)."""
+    """Data lines that cannot be parsed: (file_name, line_index, reason, line)."""
     t = classify_lines(indexed).filter(F.col("_reason").isNotNull())
-    return t.select(
-        "file_name", "line_index", F.col("n_fields").cast("int").alias("n_fields"),
-        F.col("_reason").alias("reason"), "line",
-    )
+    return t.select("file_name", "line_index", F.col("_reason").alias("reason"), "line")
 
 
 def parse_review_lines(indexed: DataFrame) -> DataFrame:
@@ -126,7 +119,7 @@ def parse_review_lines(indexed: DataFrame) -> DataFrame:
         _field(HELPFUL_VOTES),
         _field(VINE),
         _field(VERIFIED),
-        F.coalesce(_field(BODY), F.lit("")),
+        _field(BODY),
     )
     return t.select("file_name", "line_index", _field(REVIEW_ID).alias("review_id"), *feats)
 

@@ -62,7 +62,9 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Union of the per-batch outputs written under ``root`` (empty before any batch)."""
     try:
         df = spark.read.schema(schema).option("basePath", root).parquet(posixpath.join(root, "batch=*"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.drop("batch")
 

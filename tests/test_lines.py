@@ -32,27 +32,29 @@ def _write(root, name, text):
 def test_text_files_scan_validate_and_parse(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = "\t".join(f"c{i}" for i in range(15))
-    # Made-up delivered lines: good, quoted, blank, cut short before the body, bad rating,
-    # extra fields, cut short before the votes, and a file with Windows line ends.
+    # Made-up delivered lines: good, quoted, empty, cut short before the body, bad rating,
+    # extra fields, cut short before the votes, empty from the body on, only a space, and
+    # a file with Windows line ends.
     good = "US\t1\tR1\tP\t1\tt\tToys\t5\t2\t2\tY\tN\th\tbody\t2015-08-31"
     quoted = 'US\t1\tR2\tP\t1\t"quoted\tToys\t2\t0\t0\tN\tY\th\t\t2015-08-31'
     short = "US\t1\tR3\tP\t1\tt\tToys\t5\t2\t2\tY\tN\th"
     stub = "US\t1\tR7\tP\t1\tt\tToys\t5"
+    hollow = short + "\t\t"
     bad = "US\t1\tR4\tP\t1\tt\tToys\tx\t2\t2\tY\tN\th\tbody\t2015-08-31"
     extra = good.replace("R1", "R5") + "\tx\ty"
-    _write(root, "feed/a.tsv", "\n".join([header, good, quoted, "", short, bad, extra, good, stub]) + "\n")
+    _write(root, "feed/a.tsv", "\n".join([header, good, quoted, "", short, bad, extra, good, stub, hollow, " "]) + "\n")
     _write(root, "feed/b.tsv", "\r\n".join([header, good.replace("R1", "R6")]) + "\r\n")
     indexed = lines.index_text_files(spark, root)
     assert {(r["file_name"], r["line_index"]) for r in indexed.collect()} == (
-        {("feed/a.tsv", i) for i in range(9)} | {("feed/b.tsv", i) for i in range(2)}
+        {("feed/a.tsv", i) for i in range(11)} | {("feed/b.tsv", i) for i in range(2)}
     )
     bad_lines = {(r["file_name"], r["line_index"], r["reason"]) for r in
                  lines.validate_review_lines(indexed).collect()}
-    assert bad_lines == {("feed/a.tsv", 8, "too_few_fields"), ("feed/a.tsv", 5, "bad_star_rating")}
+    few = {("feed/a.tsv", i, "too_few_fields") for i in (4, 8, 9, 10)}
+    assert bad_lines == few | {("feed/a.tsv", 5, "bad_star_rating")}
     parsed = {(r["file_name"], r["line_index"]): r for r in lines.parse_review_lines(indexed).collect()}
-    assert set(parsed) == {("feed/a.tsv", 1), ("feed/a.tsv", 2), ("feed/a.tsv", 4), ("feed/a.tsv", 6),
+    assert set(parsed) == {("feed/a.tsv", 1), ("feed/a.tsv", 2), ("feed/a.tsv", 6),
                            ("feed/a.tsv", 7), ("feed/b.tsv", 1)}
-    assert parsed[("feed/a.tsv", 4)]["review_length"] == "short"
     assert parsed[("feed/a.tsv", 2)]["star_rating"] == "low"
     assert parsed[("feed/a.tsv", 2)]["review_length"] == "short"
     assert parsed[("feed/a.tsv", 1)]["vine"] is True
@@ -71,6 +73,11 @@ def test_scan_tsv_keeps_empty_pieces_and_strips_one_cr(spark):
     assert got[3] == (['"q', "r"], 2)
 
 
+def test_bad_lines_lose_their_carriage_return(spark):
+    df = spark.createDataFrame([("f", 0, "h"), ("f", 1, "x\r"), ("f", 2, "\r")], "file_name string, line_index long, line string")
+    assert [tuple(r) for r in lines.validate_review_lines(df).collect()] == [("f", 1, "too_few_fields", "x")]
+
+
 def test_table_lines_drop_one_header_per_file(spark, sf001):
     indexed = lines.row_index(read_review_lines(spark, sf001))
     kept = lines.drop_header(indexed)
