@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,30 @@ SPACE = "▁"
 SLICE_BYTES = 1 << 22
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _NEVER = np.int64(1) << 40
+_SLOTS = 4_194_301  # a prime, so that pairs of pieces spread over all slots
+
+
+def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
+    """The places of ``codes``, ordered by the ``length`` 16-bit codes (or more) from each on.
+
+    Places are ranked by four codes first. The ranks of two places that follow each
+    other then rank twice as many.
+    """
+    padded = np.append(codes, [0, 0, 0]).astype(np.uint64)
+    key = padded[:-3]
+    for ahead in (1, 2, 3):
+        key = key << np.uint64(16) | padded[ahead : len(padded) - 3 + ahead]
+    known = 4
+    while True:
+        order = np.argsort(key)
+        if known >= length:
+            return order.astype(np.int32)
+        in_order = key[order]
+        rank = np.ones(len(key), np.uint64)
+        rank[order[1:]] += np.cumsum(in_order[1:] != in_order[:-1]).astype(np.uint64)
+        key = rank << np.uint64(32)
+        key[:-known] |= rank[known:]
+        known *= 2
 
 
 class Vocabulary:
@@ -71,6 +96,8 @@ class Vocabulary:
         order = np.argsort(keys)
         self.size = n + 1
         self.pairs, self.merged = keys[order], np.array(list(merges.values()))[order]
+        # Answers of ``apart`` for the pairs met last, one for each slot.
+        self.met, self.answer = np.full(_SLOTS, -1), np.zeros(_SLOTS, bool)
 
         characters = sorted({c for t in whole for c in t})
         self.characters = np.array([ord(c) for c in characters], np.int64)
@@ -84,7 +111,17 @@ class Vocabulary:
         self.lengths = np.array([len(t) for t in whole], np.int32)
 
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether pieces ``a`` and ``b`` side by side stay as they are.
+        """Whether pieces ``a`` and ``b`` side by side stay as they are."""
+        key = a * self.size + b
+        slot = key % _SLOTS
+        stay = self.answer[slot]
+        new = np.flatnonzero(self.met[slot] != key)
+        stay[new] = self._unmerged(a[new], b[new])
+        self.met[slot[new]], self.answer[slot[new]] = key[new], stay[new]
+        return stay
+
+    def _unmerged(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``apart``, worked out from the merges.
 
         Their merges are undone from the last on. Whenever the two inner edges could
         merge with each other before either goes on in its own piece, they would.
@@ -120,7 +157,7 @@ class Vocabulary:
 
         wide = np.lib.stride_tricks.sliding_window_view(np.append(codes, np.zeros(self.longest, int)).astype(">u2"), self.longest)
         suffixes = np.ascontiguousarray(wide[: len(codes)]).view(f"S{2 * self.longest}").ravel()
-        order = np.argsort(suffixes).astype(np.int32)
+        order = suffix_order(codes, self.longest)
         suffixes = suffixes[order]
         low, high = np.searchsorted(suffixes, self.found), np.searchsorted(suffixes, self.last)
         n = high - low
@@ -171,9 +208,15 @@ class Vocabulary:
         return out, np.concatenate([[0], np.cumsum(per_word)])
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """The vocabulary that a worker keeps from task to task."""
+    return Vocabulary(model)
+
+
 def _encode(model, text_col: str, column: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model.value)
+        vocabulary = _vocabulary(model.value)
         for batch in batches:
             for part in w.slices(batch, text_col, SLICE_BYTES):
                 found = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part.column(text_col).to_pylist()]

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -25,3 +26,11 @@ def test_equals_the_library(spark, model, odd):
     for r in pieces.decoded(pieces.encoded(docs, model), model).collect():
         assert r.ids == processor.encode(texts[r.doc_id] or ""), repr(texts[r.doc_id])[:200]
         assert r.decoded == processor.decode(r.ids)
+
+
+def test_suffixes_sort_like_slices():
+    codes = np.array([3, 3, 1, 0, 3, 3, 1, 65000, 0, 3, 3, 3, 3, 3, 3, 3, 0, 7])
+    order = pieces.suffix_order(codes, 6)
+    windows = [[*codes[i : i + 8], *[0] * 8][:8] for i in order]
+    assert sorted(order) == list(range(len(codes))) and windows == sorted(windows)
+    assert len(pieces.suffix_order(codes[:0], 6)) == 0
