@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from canopy.llm import words as w
 from canopy.llm.columns import schema_with, without
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 22  # text whose distinct words are gathered
+DECODE_ROWS = 1000
+PART = 1 << 18  # characters of distinct words that are matched at once
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _NEVER = np.int64(1) << 40
 _SLOTS = 4_194_301  # a prime, so that pairs of pieces spread over all slots
@@ -214,6 +217,14 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _encode_parts(vocabulary: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words one after another and each word's count, matched PART characters at a time."""
+    part = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // PART
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(words)]
+    found = [vocabulary.encode(words[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return np.concatenate([ids for ids, _ in found]), np.concatenate([np.diff(at) for _, at in found])
+
+
 def _encode(model, text_col: str, column: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model.value)
@@ -222,8 +233,8 @@ def _encode(model, text_col: str, column: str):
                 found = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part.column(text_col).to_pylist()]
                 per_row = np.cumsum([0, *map(len, found)])
                 code, distinct = pd.factorize(np.array([x for row in found for x in row], object))
-                ids, at = vocabulary.encode(list(distinct))
-                n = np.diff(at)[code]
+                ids, sizes = _encode_parts(vocabulary, list(distinct))
+                at, n = np.cumsum(sizes) - sizes, sizes[code]
                 ends = np.concatenate([[0], np.cumsum(n)])
                 flat = ids[np.arange(ends[-1]) + np.repeat(at[code] - ends[:-1], n)]
                 lists = pa.ListArray.from_arrays(pa.array(ends[per_row].astype(np.int32)), pa.array(flat.astype(np.int32)))
@@ -253,13 +264,20 @@ def _decode(model, ids_col: str, column: str):
                 surface.append(bytes([int(piece[3:5], 16)]))
             else:
                 surface.append(b"" if p.is_control(i) else piece.replace(SPACE, " ").encode())
+        surface = pa.array(surface, pa.binary())
         for batch in batches:
-            texts = []
-            for row in batch.column(ids_col):
-                ids = row.values.to_pylist() if row.is_valid else None
-                text = None if ids is None else b"".join([surface[i] for i in ids]).decode(errors="replace")
-                texts.append(text[1:] if text and text[0] == " " else text)
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in batch.schema.names} | {column: pa.array(texts, pa.string())})
+            for at in range(0, len(batch), DECODE_ROWS):
+                part = batch.slice(at, DECODE_ROWS)
+                ids = part.column(ids_col)
+                first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+                spelled = surface.take(ids.values.slice(first, last - first))
+                text = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), spelled), b"")
+                try:
+                    text = text.cast(pa.string())
+                except pa.ArrowInvalid:  # ids that spell no valid text
+                    text = pa.array([t.decode(errors="replace") for t in text.to_pylist()], pa.string())
+                text = pc.if_else(ids.is_valid(), pc.replace_substring_regex(text, "^ ", ""), None)
+                yield pa.RecordBatch.from_pydict({c: part.column(c) for c in part.schema.names} | {column: text})
 
     return decode
 
