@@ -4,12 +4,17 @@ Each rule measures one thing about a text, such as the share of repeated words,
 and rejects texts at or above a cutoff. Cutoffs aren't set by hand. A labelled
 holdout shows how many good documents of a stratum (a language) each cutoff would
 lose. A cutoff is *safe* if an exact binomial test rules out, at the chosen
-confidence, that it loses more than the rule's share of the allowed loss. The
-allowed error is divided by the number of rules and strata; inside one rule and
-stratum the cutoffs are tested from the mildest on, up to the first that fails,
-which needs no further correction. So all choices hold together, and the rules'
-losses add up to ``max_loss`` at most. The strictest safe cutoff is used. With
-none, for want of labels say, the rule rejects nothing in that stratum.
+confidence, that it loses more than the rule's share of the allowed loss.
+
+The rules have a fixed order, and a stratum tests as many of them as its number of
+labels can ever show to be safe. Only these share the allowed loss, and the allowed
+error is divided among them and the strata that test any. Both follow from the
+number of labels alone, never from what was measured, so the tests stay exact.
+Inside one rule and stratum the cutoffs are tested from the mildest on, up to the
+first that fails, which needs no further correction. So all choices hold together,
+and the rules' losses add up to ``max_loss`` at most. The strictest safe cutoff is
+used. With none, the rule rejects nothing in that stratum. By default a lone
+stratum needs 149 labelled good documents for the first rule, and each of five 228.
 
 All of it is Spark SQL: word windows are compared inside each row's own arrays,
 and only labelled counts are grouped.
@@ -19,7 +24,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.columns import free_name, without
@@ -31,7 +36,7 @@ OTHER = "other"
 MAX_LOSS = 0.02
 CONFIDENCE = 0.95
 STEPS = 50  # cutoffs lie 1 / STEPS apart
-MEASURES = ("symbols", "dup_lines", "repeats", "capitals")
+MEASURES = ("symbols", "dup_lines", "repeats", "capitals")  # in the order in which few labels are spent on them
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -100,10 +105,11 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def _chance_of_at_most(k: Column, n: Column, rate: float) -> Column:
+def _chance_of_at_most(k: Column, n: Column, rate: Column | float) -> Column:
     """ln P(X <= k) for X ~ Binomial(n, rate), adding up the exact terms."""
-    first = n * math.log1p(-rate)
-    odds = math.log(rate) - math.log1p(-rate)
+    rate = F.lit(rate)
+    first = n * F.log1p(-rate)
+    odds = F.log(rate) - F.log1p(-rate)
 
     def add(sums: Column, i: Column) -> Column:
         term = sums["term"] + F.log((n - i + 1) / i) + odds
@@ -114,6 +120,15 @@ def _chance_of_at_most(k: Column, n: Column, rate: float) -> Column:
     return F.when(k == 0, first).otherwise(F.aggregate(F.sequence(F.lit(1).cast("long"), k), start, add)["total"])
 
 
+def _rules_tested(n: Column, strata: Column | int, max_loss: float, confidence: float) -> Column:
+    """How many rules ``n`` labels can show to be safe if none of the labelled documents is lost."""
+    tested = F.lit(0)
+    for rules in range(1, len(MEASURES) + 1):
+        error = F.log((1 - confidence) / (rules * F.lit(strata)))
+        tested = F.when(n * math.log1p(-max_loss / rules) <= error, rules).otherwise(tested)
+    return tested
+
+
 def _step(measure: str) -> Column:
     return F.floor(F.col(measure) * STEPS)
 
@@ -146,16 +161,21 @@ def safe_cutoffs(
         .agg(F.count("*").alias("n"))
     )
     # At most strata x rules x STEPS rows from here on.
+    alone = _rules_tested(F.col("n"), 1, max_loss, confidence) > 0
+    strata = F.size(F.collect_set(F.when(alone, F.col("stratum"))).over(Window.partitionBy(F.lit(0))))
     tries = (
         counts.groupBy("stratum", "rule")
         .agg(F.sum("n").alias("n"), F.collect_list(F.struct("step", "n")).alias("at"))
-        .select("stratum", "rule", "n", "at", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("cut"))
+        .withColumn("strata", F.greatest(strata, F.lit(1)))
+        .withColumn("tested", _rules_tested(F.col("n"), F.col("strata"), max_loss, confidence))
+        .where(F.array_position(F.array(*map(F.lit, MEASURES)), F.col("rule")) <= F.col("tested"))
+        .select("stratum", "rule", "n", "at", "strata", "tested", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("cut"))
         .withColumn("lost", F.aggregate("at", F.lit(0).cast("long"), lambda t, x: t + F.when(x["step"] >= F.col("cut"), x["n"]).otherwise(0)))
     )
-    rate = max_loss / len(MEASURES)
-    error = (1 - confidence) / (len(MEASURES) * (len(languages) + 1))
+    rate = max_loss / F.col("tested")
+    error = (1 - confidence) / (F.col("tested") * F.col("strata"))
     possible = F.col("lost") <= F.col("n") * rate
-    safe = F.when(possible, _chance_of_at_most(F.col("lost"), F.col("n"), rate) <= math.log(error)).otherwise(False)
+    safe = F.when(possible, _chance_of_at_most(F.col("lost"), F.col("n"), rate) <= F.log(error)).otherwise(False)
     return (
         tries.withColumn("safe", safe)
         .groupBy("stratum", "rule")

@@ -63,3 +63,13 @@ def test_few_labels_reject_nothing(spark):
     cutoffs = q.safe_cutoffs(texts, texts.select("doc_id", F.lit(1).alias("quality")))
     assert cutoffs.count() == 0
     assert q.judged(texts, cutoffs).where("kept").count() == 100
+
+
+def test_a_few_hundred_labels_suffice_for_the_symbol_rule(spark):
+    """Invented measures: 300 good documents in each language, and one full of symbols."""
+    texts = texts_with(spark, 1200, 0).withColumn("lang", F.element_at(F.array(*map(F.lit, q.LANGUAGES)), (F.col("doc_id") % 4 + 1).cast("int")))
+    labels = texts.select("doc_id", F.lit(1).alias("quality"))
+    junk = texts.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "lang": F.lit("es"), "symbols": F.lit(0.1)})
+    cutoffs = q.safe_cutoffs(texts, labels)
+    assert {r.stratum: (r.symbols, r.dup_lines) for r in cutoffs.collect()} == {lang: (1, None) for lang in q.LANGUAGES}
+    assert [r.doc_id for r in q.judged(texts.union(junk), cutoffs).where("NOT kept").collect()] == [-1]
