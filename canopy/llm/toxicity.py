@@ -1,7 +1,8 @@
 """A small convolutional text classifier for toxic language, trained in numpy.
 
-The stems of words (runs of letters, lower-cased) are hashed to rows of an embedding
-table. Filters of several widths slide over them, each keeps its strongest response in the
+Words (runs of letters, lower-cased) are hashed to rows of an embedding table, and so are
+their stems. A word counts as the sum of both, so that inflected forms share something
+while different words with the same beginning stay apart. Filters of several widths slide over them, each keeps its strongest response in the
 whole text, and a logistic layer adds these up. An embedding's first value starts
 from how much more often its words occur in toxic texts, so that the filters look
 at telling words from the first step on.
@@ -29,7 +30,7 @@ FILTERS = 4
 WIDTHS = (1, 2, 3)
 EPOCHS = 10
 BATCH = 256
-STEM = 4  # bytes of a word that count, so that its inflected forms share an embedding
+STEM = 4  # bytes of a word that its inflected forms are taken to share
 ROWS = 3000  # labelled texts of each class to fit on
 THRESHOLD = 0.3
 FUNCTION_WORDS = {
@@ -43,10 +44,11 @@ _LETTER[list(range(65, 91)) + list(range(97, 123)) + list(range(128, 256))] = Tr
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PAD = max(WIDTHS) - 1
+_PADDING = (BUCKETS, 2 * BUCKETS + 1)  # embedding rows of a place without a word
 
 
 class Model(NamedTuple):
-    embedding: np.ndarray  # BUCKETS + 1 rows; the last is the padding
+    embedding: np.ndarray  # BUCKETS + 1 rows for words, then as many for stems; the last of each is the padding
     filters: list[np.ndarray]  # per width: (width, SIZE, FILTERS)
     bias: np.ndarray
     out: np.ndarray
@@ -55,15 +57,16 @@ class Model(NamedTuple):
 
 
 def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket ids of all rows with padding after each row, and where each row starts."""
+    """Rows of the embedding for each word and its stem, with padding after each text, and where each text starts."""
     data, rows = w.buffers(column)
     found = w.find(_LOWER[data], rows, _LETTER)
     n = np.diff(found.first)
     starts = np.cumsum(n + _PAD) - (n + _PAD)
-    ids = np.full(int((n + _PAD).sum()), BUCKETS, np.int64)
+    ids = np.tile(np.array(_PADDING), (int((n + _PAD).sum()), 1))
     place = np.arange(len(found.start)) + _PAD * found.row_of_word()
     stems = found._replace(end=np.minimum(found.end, found.start + STEM))
-    ids[place] = (w.hashes(stems) >> np.uint64(20)) % np.uint64(BUCKETS)
+    for k, part in enumerate((found, stems)):
+        ids[place, k] = (w.hashes(part) >> np.uint64(20)) % np.uint64(BUCKETS) + np.uint64(k * (BUCKETS + 1))
     return ids, starts
 
 
@@ -71,7 +74,7 @@ def _languages() -> np.ndarray:
     """One column per language that counts its function words."""
     table = np.zeros((BUCKETS + 1, len(FUNCTION_WORDS)), np.float32)
     for k, text in enumerate(FUNCTION_WORDS.values()):
-        table[_buckets(pa.array([text]))[0][:-_PAD], k] = 1
+        table[_buckets(pa.array([text]))[0][:-_PAD, 0], k] = 1
     return table
 
 
@@ -82,10 +85,11 @@ def _responses(tables: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
         n = len(ids) - len(table) + 1
         total = np.zeros((len(ids), FILTERS), np.float32)
         for k, part in enumerate(table):
-            total[:n] += part[ids[k : k + n]]
+            for column in ids[k : k + n].T:
+                total[:n] += part[column]
         out.append(total)
     joined = np.concatenate(out, axis=1)
-    joined[ids == BUCKETS] = 0
+    joined[ids[:, 0] == BUCKETS] = 0
     return joined
 
 
@@ -93,7 +97,7 @@ def _tables(embedding: np.ndarray, filters: list[np.ndarray], bias: np.ndarray)
     """The embedding seen through each filter, so that a word costs a lookup."""
     tables = [np.matmul(embedding.astype(np.float32), f.astype(np.float32)) for f in filters]
     for k, table in enumerate(tables):
-        table[0] += bias[k * FILTERS : (k + 1) * FILTERS]
+        table[0, : BUCKETS + 1] += bias[k * FILTERS : (k + 1) * FILTERS]  # once a word, not again with its stem
     return tables
 
 
@@ -106,7 +110,7 @@ def _logits(model: Model, tables: list[np.ndarray], languages: np.ndarray, colum
     if not len(starts):
         return np.empty(0), np.empty(0, int)
     best = np.maximum(np.maximum.reduceat(_responses(tables, ids), starts, axis=0), 0)
-    return best @ model.out + model.offset, _language(np.add.reduceat(languages[ids], starts, axis=0))
+    return best @ model.out + model.offset, _language(np.add.reduceat(languages[ids[:, 0]], starts, axis=0))
 
 
 def fit(texts: list[str], labels: list[int], share: float) -> Model:
@@ -122,7 +126,7 @@ def fit(texts: list[str], labels: list[int], share: float) -> Model:
     held = np.arange(len(y)) % 5 == 4
     wide = FILTERS * len(WIDTHS)
     none = np.zeros(len(FUNCTION_WORDS) + 1)
-    embedding = rng.normal(0, 0.05, (BUCKETS + 1, SIZE))
+    embedding = rng.normal(0, 0.05, (2 * (BUCKETS + 1), SIZE))
     filters = [rng.normal(0, 0.1, (k, SIZE, FILTERS)) for k in WIDTHS]
     bias, out, offset = np.zeros(wide), np.full(wide, 1 / wide), 0.0
     if not 0 < y[~held].sum() < (~held).sum():
@@ -130,12 +134,12 @@ def fit(texts: list[str], labels: list[int], share: float) -> Model:
 
     docs = [_buckets(pa.array([t]))[0] for t in texts]
     train = np.flatnonzero(~held)
-    seen = np.zeros((2, BUCKETS + 1))
+    seen = np.zeros((2, len(embedding)))
     for i in train:
         seen[int(y[i]), np.unique(docs[i])] += 1
     expected = seen.sum(0) * y[train].mean()
     embedding[:, 0] = np.tanh((seen[1] - expected) / np.sqrt(expected + 1) / 4)
-    embedding[BUCKETS] = 0
+    embedding[list(_PADDING)] = 0
     for f in filters:
         f[:, 0, :] = np.abs(f[:, 0, :]) + 1 / len(f)
 
@@ -158,9 +162,9 @@ def fit(texts: list[str], labels: list[int], share: float) -> Model:
                 part = slice(k * FILTERS, (k + 1) * FILTERS)
                 for j in range(width):
                     word = ids[np.minimum(where[:, part] + j, len(ids) - 1)]
-                    np.add.at(grads[0], word, back[:, part, None] * filters[k][j].T[None])
-                    grads[1 + k][j] = np.einsum("bf,bfs->sf", back[:, part], embedding[word])
-            grads[0][BUCKETS] = 0
+                    np.add.at(grads[0], word, (back[:, part, None] * filters[k][j].T[None])[:, :, None])
+                    grads[1 + k][j] = np.einsum("bf,bfs->sf", back[:, part], embedding[word].sum(2))
+            grads[0][list(_PADDING)] = 0
             grads[-2], grads[-1] = back.sum(0), best.T @ error
             step += 1
             offset -= 0.5 * float(error.sum())
@@ -219,5 +223,5 @@ def scored(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     A null text counts as empty. An own column named score is replaced.
     """
     docs = without(docs, ["score"])
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS * SIZE numbers
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # about 2 * BUCKETS * SIZE numbers
     return docs.mapInArrow(_score(shared, text_col), schema_with(docs, "score double"))

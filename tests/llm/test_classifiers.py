@@ -44,6 +44,15 @@ def test_sample_leaves_out_other_ids_and_conflicts(spark):
     assert all(int(t.split()[1]) % 2 == m for t, m in zip(texts, marks)) and 0.4 < share < 0.6
 
 
+def test_words_with_the_same_beginning_are_told_apart(spark):
+    """The texts are made up for the test."""
+    words = {"idiot": 1, "idiom": 0, "loser": 1, "lose": 0}
+    texts = [(f"number {i} {word} again", toxic) for i in range(100) for word, toxic in words.items()]
+    model = toxicity.fit(*map(list, zip(*texts)), 0.5)
+    scores = toxicity.scored(spark.createDataFrame([(f"one {w} more",) for w in words], "text string"), model).collect()
+    assert {r.text.split()[1]: int(r.score >= toxicity.THRESHOLD) for r in scores} == words
+
+
 def test_padding_keeps_rows_apart():
     ids, starts = toxicity._buckets(pa.array(["a b", None, "c"]))
     assert starts.tolist() == [0, 4, 6] and len(ids) == 9
