@@ -28,13 +28,14 @@ END_ID = 1
 GROUP = 10_000
 # How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ADDED = {"<|endoftext|>": 50256}  # tokens of the vocabulary that its rank file doesn't list; they are never split
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """An encoding from the lines of a rank file: a base64 token and its id."""
+    """An encoding from ``ADDED`` and the lines of a rank file: a base64 token and its id."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=ADDED)
 
 
 def _pieces(ranks, length: int, end_id: int, with_ids: bool):
@@ -44,7 +45,7 @@ def _pieces(ranks, length: int, end_id: int, with_ids: bool):
             for part in w.slices(batch, "text"):
                 rows = []
                 for doc, text in zip(part.column("id").to_pylist(), part.column("text")):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                     for at in range(0, len(ids), length):
                         piece = ids[at : at + length].tobytes()
                         rows.append((doc, at, len(piece) // 4, zlib.crc32(piece), len(ids), piece if with_ids else None))

@@ -16,10 +16,9 @@ def ranks():
 
 def test_every_id_lies_in_one_place(spark, odd, ranks):
     docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text")
-    docs = docs.union(spark.createDataFrame([(-1, "x  \n  y <|endoftext|>"), (-2, ""), (-3, " " * 5000), (None, "a b")], "doc_id long, text string"))
+    docs = docs.union(spark.createDataFrame([(-1, "x  \n  y <|endoftext|>"), (-2, ""), (-3, " " * 5000), (-4, "a  <|endoftext|>  b<|endoftext|><|endoftext"), (None, "a b")], "doc_id long, text string"))
     rows = packing.packed(docs, ranks, group=300, with_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = sorted(
         (str(r.doc_id), [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]) for r in docs.collect()
     )
