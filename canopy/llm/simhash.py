@@ -126,7 +126,6 @@ def _route(trees, reach: int):
 def _link(bits: int):
     def link(group: pd.DataFrame) -> pd.DataFrame:
         """Links that connect the fingerprints of one block as their distances do."""
-        group = group.sort_values("id", kind="stable").drop_duplicates(["home", "id"])
         ids, at = np.unique(group["id"].to_numpy(), return_inverse=True)
         prints, home = group["print"].to_numpy().view(np.uint64), group["home"].to_numpy()
         owns, own_at = prints[home], at[home]

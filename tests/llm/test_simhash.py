@@ -79,6 +79,13 @@ def test_fingerprints_a_few_bits_apart_are_all_linked(spark, monkeypatch):
     assert all(i + 300 in found for i in range(300))
 
 
+def test_every_fingerprint_of_a_repeated_id_is_compared(spark):
+    far = (1 << 40) - 1
+    classes = spark.createDataFrame([(1, 0), (1, far), (2, 1), (3, far - 1)], "id long, print long")
+    found = components(simhash._links(classes, 4)).collect()
+    assert {r.node: r.component for r in found} == {1: 1, 2: 1, 3: 1}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
