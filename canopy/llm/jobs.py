@@ -52,7 +52,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, and how many items of each kind."""
     found = pii.mask_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
     base = pii.KINDS[:4]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    counts = [pii.counted(kind).alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(pii.listed(base), 256).alias("base_sha256"), pii.listed().alias("spans"))
 
 

@@ -146,6 +146,11 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.mapInArrow(_scan(text_col), schema_with(docs, f"spans {SPANS}"))
 
 
+def counted(kind: str):
+    """How many spans are of one kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def listed(kinds: tuple[str, ...] = KINDS):
     """The spans of some kinds as text: kind:start:end, joined by commas."""
     chosen = F.filter("spans", lambda s: s["kind"].isin(*kinds))
