@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+
+def data_root() -> str:
+    """The folder that holds the sf0.001, sf0.01, sf0.1 and odd data folders."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 REVIEW_COLUMNS = (
     "marketplace string, customer_id bigint, review_id string, product_id string, "
     "product_parent bigint, product_title string, product_category string, star_rating string, "

@@ -133,7 +133,7 @@ def test_sketches_stay_within_their_bounds(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_train_evaluate_summary_is_consistent(spark, folder):
-    from conftest import data_root
+    from fixtures import data_root
 
     data_dir = os.path.join(data_root(), folder)
     row = training.train_evaluate(spark, data_dir).first()

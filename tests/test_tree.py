@@ -93,7 +93,7 @@ def _brute(spark, data_dir, criterion, threshold=500, keys=None):
 def test_reviews_tree_matches_brute_force(spark, criterion, folder):
     import os
 
-    from conftest import data_root
+    from fixtures import data_root
 
     data_dir = os.path.join(data_root(), folder)
     counts = training.review_counts(spark, data_dir)
