@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import packing, pieces, quality_model, search, simhash, substrings, toxicity
+from canopy.llm import packing, pieces, quality_model, search, shared_bytes, simhash, substrings, toxicity
 from canopy.llm import personal_data as pii
 from canopy.llm import quality_rules as rules
 from canopy.llm.samples import labelled_texts
@@ -100,3 +100,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     both = pieces.decoded(pieces.encoded(documents, model), model)
     same = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), same)
+
+
+def shared_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document keeps once strings from earlier documents are cut."""
+    kept = shared_bytes.remove_shared(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
