@@ -175,7 +175,7 @@ def _repeated(window: int, common, sketch, cells: int):
                             part.column("id").take(rows),
                             part.column("version").take(rows),
                             pa.array(anchor[k].view(np.int64)),
-                            pa.array(start[k]),
+                            pa.array(start[k].astype(np.int32)),
                             pa.array(n[k].astype(np.int32)),
                             pa.Array.from_buffers(pa.binary(), len(k), [None, offsets, pa.py_buffer(content.tobytes())]),
                         ],
@@ -186,9 +186,14 @@ def _repeated(window: int, common, sketch, cells: int):
 
 
 def _late(window: int):
-    """The strings of each span that also lie in a span of an earlier document."""
+    """Each span with the runs of strings in it that also lie in a span of an earlier document."""
 
     def late(shard: pd.DataFrame) -> pd.DataFrame:
+        out = shard[["anchor", "content", "owner"]].assign(late=None)
+        # A span whose anchor has no other content shares its strings with none.
+        shard = shard[shard.duplicated("anchor", keep=False)]
+        if not len(shard):
+            return out
         raw = shard["bytes"].to_numpy()
         length = np.fromiter(map(len, raw), np.int64, len(raw))
         # UTF-8 has no byte over 244, which leaves room for a mark between spans and one at the end.
@@ -200,15 +205,18 @@ def _late(window: int):
         at = suffixes - first[span]
         fits = (at >= 0) & (at + window <= length[span])
         # Suffixes that share a string of window bytes lie side by side.
-        span, at, group = span[fits], at[fits], np.cumsum(~same)[fits]
-        owner = shard["owner"].to_numpy()[span]
+        place, group = suffixes[fits], np.cumsum(~same)[fits]
+        owner = shard["owner"].to_numpy()[span[fits]]
         cuts = np.flatnonzero(np.diff(group, prepend=-1))
         holder = np.repeat(np.minimum.reduceat(owner, cuts), np.diff(cuts, append=len(owner)))
-        k = np.flatnonzero(holder < owner)
-        k = k[np.lexsort((at[k], span[k]))]
-        rows, cuts = np.unique(span[k], return_index=True)
-        late = np.split(at[k].astype(np.int32), cuts[1:]) if len(rows) else []
-        return shard.iloc[rows][["anchor", "content"]].assign(late=late)
+        place = np.sort(place[holder < owner])  # runs end at the mark between spans
+        opens = np.flatnonzero(np.diff(place, prepend=-2) != 1)
+        n = np.diff(opens, append=len(place))
+        span = np.searchsorted(first, place[opens], "right") - 1
+        runs = [{"start": a, "n": b} for a, b in zip((place[opens] - first[span]).tolist(), n.tolist())]
+        rows, cuts = np.unique(span, return_index=True)
+        found = pd.Series([runs[a:b] for a, b in zip(cuts, [*cuts[1:], len(runs)])], shard.index[rows], object)
+        return out.assign(late=found.reindex(out.index).where(lambda x: x.notna(), None))
 
     return late
 
@@ -231,26 +239,21 @@ def shared_runs(texts: DataFrame, window: int = WINDOW, shard: int = SHARD) -> D
     merged = met.repartition(max(1, cells // _SLICE), "slice").mapInArrow(_again(cells), "slice int, again binary")
     sketch = spark.sparkContext.broadcast([tuple(r) for r in merged.collect()])  # CELLS / 8 bytes at most
 
-    schema = "id long, version long, anchor long, start long, n int, bytes binary"
+    schema = "id long, version long, anchor long, start int, n int, bytes binary"
     spans = texts.mapInArrow(_repeated(window, common, sketch, cells), schema)
     spans = materialize(spans.withColumn("content", F.xxhash64("bytes")))
     key = ["anchor", "content"]
-    firsts = materialize(spans.groupBy(*key).agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes")))
-    # A span whose anchor has no other content shares its strings with none.
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.octet_length("bytes")).alias("size")).where("n > 1")
-    mixed = materialize(mixed.select("anchor", "size"))
-    shards = (mixed.agg(F.sum("size")).first()[0] or 0) // shard + 1
-    late = (
-        firsts.join(mixed.select("anchor"), "anchor")
-        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandas(_late(window), "anchor long, content long, late array<int>")
+    total = spans.agg(F.sum(F.col("n").cast("long") + (window - 1))).first()[0] or 0
+    marks = materialize(
+        spans.groupBy(*key)
+        .agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes"))
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(total // shard + 1)).alias("shard"))
+        .applyInPandas(_late(window), "anchor long, content long, owner long, late array<struct<start:int,n:int>>")
     )
-    marks = materialize(firsts.drop("bytes").join(late, key, "left"))
     run = F.when(F.col("id") > F.col("owner"), F.array(F.struct("start", "n"))).otherwise(
-        F.transform("late", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("n")))
+        F.transform("late", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["n"].alias("n")))
     )
-    return (
+    return materialize(
         spans.drop("bytes")
         .join(marks, key)
         .select("id", "version", F.explode(run).alias("run"))
@@ -301,7 +304,7 @@ def remove_shared(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     found = shared_runs(texts, window).toDF(key, version, runs)
     marked = docs.join(
-        found.hint("shuffle_hash"),
+        found,
         (docs[id_col] == found[key]) & (F.xxhash64(docs[text_col]) == found[version]),
         "left",
     ).drop(key, version)
