@@ -38,5 +38,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk space of shuffles that no DataFrame in use depends on.
+
+    Spark removes a shuffle's files when the JVM collects its plan, which can take half
+    an hour in a driver with little to do. Jobs that shuffle much text call this once
+    they have stored a step's result.
+    """
+    spark.sparkContext._jvm.System.gc()
