@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from canopy.llm import suffix_arrays
 from canopy.llm import words as w
 from canopy.llm.columns import free_name, schema_with, without
-from canopy.operators.frames import materialize
+from canopy.operators.frames import materialize, release_shuffles
 
 WINDOW = 50
 GRAM = 16  # 8 times a power of two
@@ -221,6 +221,22 @@ def _late(window: int):
     return late
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's runs, sorted by their start, with those that touch made one."""
+    for batch in batches:
+        lists = batch.column("runs")
+        run = lists.flatten()
+        start, n = (run.field(k).to_numpy().astype(np.int64) for k in ("start", "n"))
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        new = np.ones(len(start), bool)
+        new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + n[:-1])
+        first = np.flatnonzero(new)
+        offsets = np.append(np.searchsorted(row[first], np.arange(len(lists))), len(first)).astype(np.int32)
+        parts = [pa.array(x.astype(np.int32)) for x in (start[first], np.add.reduceat(n, first))]
+        joined = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(parts, ["start", "n"]))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), joined], ["id", "version", "runs"])
+
+
 def shared_runs(texts: DataFrame, window: int = WINDOW, shard: int = SHARD) -> DataFrame:
     """Runs of repeated strings in ``texts`` (id, version, text).
 
@@ -241,25 +257,28 @@ def shared_runs(texts: DataFrame, window: int = WINDOW, shard: int = SHARD) -> D
 
     schema = "id long, version long, anchor long, start int, n int, bytes binary"
     spans = texts.mapInArrow(_repeated(window, common, sketch, cells), schema)
-    spans = materialize(spans.withColumn("content", F.xxhash64("bytes")))
+    spans = materialize(spans).withColumn("content", F.xxhash64("bytes"))
     key = ["anchor", "content"]
     total = spans.agg(F.sum(F.col("n").cast("long") + (window - 1))).first()[0] or 0
+    firsts = materialize(spans.groupBy(*key).agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes")))
+    release_shuffles(spark)
     marks = materialize(
-        spans.groupBy(*key)
-        .agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes"))
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(total // shard + 1)).alias("shard"))
+        firsts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(total // shard + 1)).alias("shard"))
         .applyInPandas(_late(window), "anchor long, content long, owner long, late array<struct<start:int,n:int>>")
     )
+    release_shuffles(spark)
     run = F.when(F.col("id") > F.col("owner"), F.array(F.struct("start", "n"))).otherwise(
         F.transform("late", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["n"].alias("n")))
     )
-    return materialize(
+    runs = (
         spans.drop("bytes")
         .join(marks, key)
         .select("id", "version", F.explode(run).alias("run"))
         .groupBy("id", "version")
-        .agg(F.collect_list("run").alias("runs"))
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )
+    # Joined runs take so little room that Spark can often send them to the texts instead of dealing out both.
+    return materialize(runs.mapInArrow(_joined, runs.schema))
 
 
 def _cut(text: str, runs: str, window: int):
