@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import packing, pieces, quality_model, search, shared_bytes, simhash, substrings, toxicity
+from canopy.llm import alignment, hard_negatives, packing, pieces, quality_model, search, shared_bytes, simhash, substrings, toxicity
 from canopy.llm import personal_data as pii
 from canopy.llm import quality_rules as rules
 from canopy.llm.samples import labelled_texts
@@ -106,3 +106,21 @@ def shared_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that each document keeps once strings from earlier documents are cut."""
     kept = shared_bytes.remove_shared(read(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies correspond."""
+    folder = os.environ["TOKENIZER_DIR"]
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    links = materialize(alignment.aligned(documents, rank_file(folder), rank_file(folder, "piece_bpe_32k.model")))
+    rated = alignment.rated(links, alignment.pair_counts(links))
+    return rated.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh gets another label first, as noise."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), moved.alias("label"), search.whole_numbers(F.col("embedding"), 256).alias("v")
+    )
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 50 == 0)

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +135,7 @@ def _met(window: int, common, cells: int):
 
 
 def _again(cells: int):
-    """Which cells of a slice were met more than once, a bit for each."""
+    """Which cells of a slice were met more than once, a bit for each, compressed."""
     wide = min(_SLICE, cells)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def _again(cells: int):
                 cell, times = np.unique(np.frombuffer(met, np.uint32) - np.uint32(k * wide), return_counts=True)
                 counts[cell] = np.minimum(counts[cell] + np.minimum(times, 2), 2)
         for k, counts in seen.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "again": [np.packbits(counts > 1).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "again": [zstandard.compress(np.packbits(counts > 1).tobytes(), 1)]})
 
     return again
 
@@ -157,7 +158,7 @@ def _repeated(window: int, common, sketch, cells: int):
         wide = min(_SLICE, cells) // 8
         bits = np.zeros(-(-cells // 8), np.uint8)
         for k, again in sketch.value:
-            bits[k * wide : k * wide + len(again)] = np.frombuffer(again, np.uint8)
+            bits[k * wide : (k + 1) * wide] = np.frombuffer(zstandard.decompress(again), np.uint8)
         for batch in batches:
             for part in w.slices(batch, "text"):
                 for row, anchor, start, n, data, at in _spans(part.column("text"), window, common.value):
