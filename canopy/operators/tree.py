@@ -13,7 +13,7 @@ Instead of one Spark job per node and candidate, all nodes of a level are
 grown together (as in PLANET, Panda et al. 2009): the input is reduced once to
 a count table ``(keys, attributes, target, n)``; each level unpivots the unused
 attributes of the open nodes, sums the counts by (node, attribute, value,
-label), scores every candidate with window sums, picks the best split per node
+label), scores every candidate from these sums, picks the best split per node
 and moves the count rows to their children with a join. The loop runs at most
 ``len(attributes) + 1`` times and never touches raw rows after the first scan.
 
@@ -59,6 +59,7 @@ NODE_COLUMNS = [
 ]
 
 ROOT = "r"
+STORED_LEVELS = 5
 
 
 def _case_value(attr_col: Column, attributes: list[str], source: str | None = None) -> Column:
@@ -120,12 +121,10 @@ def node_decisions(
     _used) nodes of the level, including nodes without rows.
 
     Each count row is exploded into one cell per unused attribute plus one
-    label cell (position -1), and the cells are summed by (node, attribute,
-    value, label) with map-side partial aggregation. The cells are then hash
-    partitioned by node once; every later window and aggregation groups by a
-    superset of the node key, so Spark reuses that partitioning and the whole
-    decision costs two shuffles. A node's cells number at most
-    (sum of domain sizes + 1) * labels, whatever the data size.
+    label cell (position -1). Cells are summed by (node, attribute, value, label),
+    then by (node, attribute, value), then by node. Both gains follow from sums of
+    n * log2(n), so every step is an aggregation with map-side combining, and no
+    task has to hold all values of an attribute or all cells of a node.
     """
     node_key = keys + ["_node"]
     limit = F.col(threshold) if isinstance(threshold, str) else F.lit(int(threshold))
@@ -137,64 +136,56 @@ def node_decisions(
         *node_key, "_used", target, "n", F.explode(F.array(*entries)).alias("_c")
     ).select(*node_key, target, "n", F.col("_c.p").alias("position"), F.col("_c.v").alias("value"), "_used")
     unused = (F.col("position") < 0) | ~F.array_contains("_used", F.col("position"))
-    cells = (
-        exploded.filter(unused)
-        .groupBy(*node_key, "position", "value", target)
-        .agg(F.sum("n").alias("n"))
-        .repartition(*node_key)
-    )
-    by_attr = Window.partitionBy(*node_key, "position")
-    by_value = Window.partitionBy(*node_key, "position", "value")
-    terms = cells.select(
-        *node_key,
-        "position",
-        "value",
-        target,
-        "n",
-        F.sum("n").over(by_attr).alias("n_total"),
-        F.sum("n").over(by_value).alias("n_a"),
-    )
-    inner = (
-        -(F.col("n") / F.col("n_total")) * F.log2(F.col("n") / F.col("n_total"))
-        if criterion == "joint"
-        else -(F.col("n") / F.col("n_a")) * F.log2(F.col("n") / F.col("n_a"))
-    )
-    per_value = terms.groupBy(*node_key, "position", "value").agg(
-        F.first("n_total").alias("n_total"),
-        F.first("n_a").alias("n_a"),
-        F.sum(inner).alias("_h"),
+    cells = exploded.filter(unused).groupBy(*node_key, "position", "value", target).agg(F.sum("n").alias("n"))
+    per_value = cells.groupBy(*node_key, "position", "value").agg(
+        F.sum("n").alias("n_a"),
+        F.sum(F.col("n") * F.log2("n")).alias("_l"),
         F.count("*").alias("_labels"),
         F.min_by(F.col(target), F.struct(-F.col("n"), F.col(target))).alias("_major"),
     )
-    per_attr = per_value.groupBy(*node_key, "position").agg(
-        F.first("n_total").alias("n_total"),
-        (F.sum(F.col("n_a") / F.col("n_total") * F.col("_h")) + F.lit(0.0)).alias("_split"),
-        F.max("_labels").alias("_labels"),
-        F.max("_major").alias("_major"),
+    of_labels = lambda c: F.max(F.when(F.col("position") < 0, F.col(c)))
+    n_a = F.col("n_a").cast("double")
+    if criterion == "joint":
+        terms = {"_squares": n_a * n_a, "_inner": n_a * F.col("_l")}
+    else:
+        terms = {"_inner": n_a * F.log2(n_a) - F.col("_l")}
+    sums = [
+        F.sum(F.when(F.col("position") == i, term)).alias(f"{name}{i}")
+        for i in range(len(attributes))
+        for name, term in terms.items()
+    ]
+    results = per_value.groupBy(*node_key).agg(
+        of_labels("n_a").alias("n_total"),
+        of_labels("_labels").alias("n_labels"),
+        of_labels("_major").alias("majority"),
+        of_labels("_l").alias("_l"),
+        *sums,
     )
-    label_entropy = F.max(F.when(F.col("position") < 0, F.col("_split"))).over(
-        Window.partitionBy(*node_key)
+    total = F.col("n_total").cast("double")
+    entropy = F.log2(total) - F.col("_l") / total
+
+    def gain(i: int) -> Column:
+        if criterion == "joint":
+            return entropy - (F.log2(total) * F.col(f"_squares{i}") - F.col(f"_inner{i}")) / (total * total)
+        return entropy - F.col(f"_inner{i}") / total
+
+    candidates = F.array(
+        *[
+            F.struct(F.round(gain(i), GAIN_DECIMALS).alias("rank"), F.lit(-i).alias("order"), (gain(i) + 0.0).alias("gain"))
+            for i in range(len(attributes))
+        ]
     )
-    scored = per_attr.withColumn("_gain", label_entropy - F.col("_split") + F.lit(0.0))
-    order = F.struct(F.round(F.col("_gain"), GAIN_DECIMALS), -F.col("position"))
-    label_row = F.col("position") < 0
-    results = scored.groupBy(*node_key).agg(
-        F.max(F.when(label_row, F.col("n_total"))).alias("n_total"),
-        F.max(F.when(label_row, F.col("_labels"))).alias("n_labels"),
-        F.max(F.when(label_row, F.col("_major"))).alias("majority"),
-        F.max_by(
-            F.struct(F.col("position"), F.col("_gain").alias("gain")),
-            F.when(~label_row, order),
-        ).alias("_b"),
+    results = results.select(
+        *node_key,
+        "n_total",
+        "n_labels",
+        "majority",
+        F.array_max(F.filter(candidates, lambda c: c["gain"].isNotNull())).alias("_b"),
     )
     f = frontier.withColumnRenamed("node_id", "_node").join(results, node_key, "left")
+    position = -F.col("_b.order")
     split = F.coalesce(
-        F.col("n_total").isNotNull()
-        & (F.col("n_total") >= limit)
-        & (F.col("n_labels") > 1)
-        & (F.size("_used") < len(attributes))
-        & (F.col("_b.position") >= 0),
-        F.lit(False),
+        (F.col("n_total") >= limit) & (F.col("n_labels") > 1) & F.col("_b").isNotNull(), F.lit(False)
     )
     names = F.array(*[F.lit(a) for a in attributes])
     return f.select(
@@ -204,11 +195,12 @@ def node_decisions(
         F.col("depth").cast("int").alias("depth"),
         "edge_attribute",
         "edge_value",
-        F.when(split, F.element_at(names, F.col("_b.position") + 1)).alias("split_attribute"),
+        F.when(split, F.element_at(names, position + 1)).alias("split_attribute"),
         F.when(split, F.col("_b.gain")).cast("double").alias("gain"),
         F.when(~split, F.coalesce(F.col("majority"), F.lit(UNKNOWN))).alias("prediction"),
         F.coalesce(F.col("n_total"), F.lit(0)).cast("long").alias("n_rows"),
-        F.when(split, F.col("_b.position")).alias("_pos"),
+        F.coalesce(F.col("majority"), F.lit(UNKNOWN)).alias("majority"),
+        F.when(split, position).alias("_pos"),
         "_used",
     )
 
@@ -222,6 +214,7 @@ def fit_tree(
     criterion: str = "joint",
     keys: list[str] | tuple = (),
     weight: str | None = None,
+    majority: bool = False,
 ) -> tuple[DataFrame, int]:
     """Train ID3 trees and return ``(node_table, number_of_levels)``.
 
@@ -230,10 +223,12 @@ def fit_tree(
     value of a split attribute gets a child, seen or not. Rows with a null
     target are left out; values outside the domain reach no child.
     ``threshold`` is the minimum node size to split, or the name of a key
-    column holding one per tree.
+    column holding one per tree. With ``majority`` the table also has each node's
+    most common label, inner nodes included, as pruning needs it.
 
-    Each level's decisions and the count rows that move on are stored in the
-    session's shared folder, so a level costs the same however deep it lies.
+    Each level's decisions are stored in the session's shared folder. Count rows
+    find their node again by joins with these small tables, and are stored
+    themselves every ``STORED_LEVELS`` levels, which bounds the plan of deep trees.
     """
     keys = list(keys)
     attrs = list(attributes)
@@ -269,7 +264,7 @@ def fit_tree(
         unused.alias("_used"),
     )
     levels: list[DataFrame] = []
-    for _ in range(len(attrs) + 1):
+    for level in range(1, len(attrs) + 2):
         counter = Observation(f"splits-{uuid.uuid4().hex}")
         decided = materialize(
             node_decisions(level_rows, frontier, attrs, target, threshold, criterion, keys).observe(
@@ -290,9 +285,9 @@ def fit_tree(
             F.col("_v").alias("edge_value"),
             used,
         )
-        moves = splits.select(*keys, F.col("node_id").alias("_node"), "split_attribute", "_pos")
-        level_rows = materialize(
-            level_rows.join(moves, keys + ["_node"])
+        moves = splits.select(*keys, F.col("node_id").alias("_node"), "split_attribute", used)
+        level_rows = (
+            level_rows.drop("_used").join(moves, keys + ["_node"])
             .withColumn("_v", _case_value(F.col("split_attribute"), attrs))
             .join(dvals, ["split_attribute", "_v"])
             .select(
@@ -301,10 +296,13 @@ def fit_tree(
                 target,
                 "n",
                 _child_id(F.col("_node"), F.col("ordinal"), F.col("_width")).alias("_node"),
-                used,
+                "_used",
             )
         )
-    nodes = reduce(DataFrame.unionByName, levels).select(*keys, *NODE_COLUMNS)
+        if level % STORED_LEVELS == 0:
+            level_rows = materialize(level_rows)
+    columns = NODE_COLUMNS + ["majority"] * majority
+    nodes = reduce(DataFrame.unionByName, levels).select(*keys, *columns)
     return nodes, len(levels)
 
 
