@@ -15,11 +15,11 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.plans import documents, feeds, reviews, stored, streams, training
+from canopy.plans import documents, feeds, reviews, stored, streams, texts, training, validation
 from canopy.plans.common import output_path
 
 FILE_JOB = ["spark", "files_root", "out_dir"]
-MODULES = (reviews, training, feeds, stored, documents, streams)
+MODULES = (reviews, training, validation, texts, feeds, stored, documents, streams)
 
 
 def _is_job(fn, module) -> bool:

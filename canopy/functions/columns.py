@@ -26,6 +26,7 @@ SPLIT_SEED = 12345
 TRAIN_FRACTION = 0.8
 
 _INT_PATTERN = r"\A[+-]?[0-9]+\z"
+_WORD_PATTERN = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,6 +44,22 @@ def parse_int(c: Column | str) -> Column:
     return F.when(t.rlike(_INT_PATTERN), t.try_cast("int"))
 
 
+def parse_long(c: Column | str) -> Column:
+    """As ``parse_int`` with 64 bits."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(_INT_PATTERN), t.try_cast("bigint"))
+
+
+def words_of(c: Column | str) -> Column:
+    """The words of a text in lower case, in order and with repeats; null has none.
+
+    A word is a letter or decimal digit of any script, with all letters, marks and
+    decimal digits that follow it without a gap.
+    """
+    found = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(_WORD_PATTERN), F.lit(0))
+    return F.transform(found, F.lower)
+
+
 def utf16_length(c: Column | str) -> Column:
     """Length in UTF-16 code units; null counts as the empty string.
 
@@ -86,6 +103,19 @@ def split_cutoff(fraction: float) -> str:
     return format(math.ceil(fraction * 2**32), "08x")
 
 
+def _digest(key: Column | str, seed: int) -> Column:
+    """The first eight hex digits of md5('<seed>:<key>')."""
+    return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))), 1, 8)
+
+
+def fold_of(key: Column | str, folds: int = 5, seed: int = SPLIT_SEED) -> Column:
+    """A fold from 0 to ``folds`` - 1 of about equal size, from the digest of the hash split.
+
+    With five folds, the last one is the test side of ``is_train_key``.
+    """
+    return F.shiftright(F.conv(_digest(key, seed), 16, 10).cast("long") * folds, 32).cast("int")
+
+
 def is_train_key(
     key: Column | str, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION
 ) -> Column:
@@ -99,5 +129,4 @@ def is_train_key(
         return F.lit(True)
     if fraction <= 0:
         return F.lit(False)
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")))
-    return F.substring(digest, 1, 8) < F.lit(split_cutoff(fraction))
+    return _digest(key, seed) < F.lit(split_cutoff(fraction))

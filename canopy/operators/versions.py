@@ -62,6 +62,19 @@ def merge_latest(current: DataFrame, batch: DataFrame, key: str = KEY, version:
     return latest_versions(current.unionByName(batch), key, version)
 
 
+def replace_delivered(current: DataFrame, delivered: DataFrame, order: list[str], key: str = KEY) -> DataFrame:
+    """Merge delivered rows into a table with one row per key; a delivered row replaces a stored one whole.
+
+    Of several delivered rows with one key the last by the columns ``order`` wins. It is
+    found with map-side combining, so a key that is delivered very often stays cheap.
+    Merging the same rows again changes nothing.
+    """
+    others = [c for c in delivered.columns if c != key]
+    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_r")
+    winners = delivered.groupBy(key).agg(last).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+    return current.join(winners.select(key), key, "left_anti").unionByName(winners).select(*current.columns)
+
+
 def distinct_reviews_per_product(reviews: DataFrame) -> DataFrame:
     """(product_id, n_reviews): distinct review ids per product.
 

@@ -36,18 +36,29 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
+def last_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest complete version of the table kept at ``path``; 0 for none."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    store = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = store.globStatus(hadoop) or []
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table kept at ``path``, or None."""
+    last = last_version(spark, path)
+    return spark.read.parquet(f"{path}/version={last}") if last else None
+
+
 def merge_versions(spark: SparkSession, path: str, merge) -> DataFrame:
     """Replace the table kept at ``path`` by ``merge(table)``; None stands for no table yet.
 
     Every merge writes a new ``version=N`` folder. A version counts once it is complete,
-    so a merge that breaks off leaves the table as it was. Earlier versions stay.
+    so readers change over in a single step, and a merge that breaks off leaves the table
+    as it was. Earlier versions stay.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
-    store = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(f.getPath().getParent().getName().partition("=")[2]) for f in store.globStatus(hadoop) or []]
-    last = max(done, default=0)
-    table = spark.read.parquet(f"{path}/version={last}") if last else None
-    return write_table(merge(table), f"{path}/version={last + 1}")
+    table = current_table(spark, path)
+    return write_table(merge(table), f"{path}/version={last_version(spark, path) + 1}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ that write tables put them under ``canopy.plans.common.output_root``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.operators import features as feat
 from canopy.operators import sketches
@@ -106,6 +107,31 @@ def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_lines(spark: SparkSession, indexed: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
+    """Merge delivered lines into the table of current reviews kept at ``<out_dir>/current``.
+
+    ``stored`` starts the table where none is kept yet. Lines that can't be parsed go to
+    ``<out_dir>/quarantine`` with file, position and reason. file_name and line_index name
+    the line that a review came from; they are null for reviews that no line has replaced.
+    """
+    write_table(lines.validate_review_lines(indexed), f"{out_dir}/quarantine")
+    source = {"file_name": F.lit(None).cast("string"), "line_index": F.lit(None).cast("long")}
+    start = stored.select(*lines.FIELDS).withColumns(source)
+    delivered = lines.review_rows(indexed)
+    return merge_versions(
+        spark,
+        f"{out_dir}/current",
+        lambda kept: versions.replace_delivered(start if kept is None else kept, delivered, ["file_name", "line_index"]),
+    )
+
+
+def merge_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered lines into the feed's current reviews, one row per review id."""
+    out = output_path(spark, "merge_review_files", source_key(data_dir))
+    current = versions.latest_versions(read_reviews(spark, data_dir))
+    return merge_lines(spark, indexed_lines(spark, data_dir), current, out)
+
+
 def top_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.top_by_count(read_reviews(spark, data_dir))
 

@@ -20,11 +20,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.columns import parse_int
+from canopy.functions.columns import parse_int, parse_long
 from canopy.operators import features as feat
 
 # Field positions in the 15-field review TSV layout (0-based).
 REVIEW_ID, STAR_RATING, HELPFUL_VOTES, VINE, VERIFIED, BODY = 2, 7, 8, 10, 11, 13
+FIELDS = [
+    "marketplace", "customer_id", "review_id", "product_id", "product_parent", "product_title", "product_category",
+    "star_rating", "helpful_votes", "total_votes", "vine", "verified_purchase", "review_headline", "review_body",
+    "review_date",
+]
+NUMBER_FIELDS = ("customer_id", "product_parent")
 # Fewest fields of a whole line: all up to the body.
 MIN_FIELDS = BODY + 1
 
@@ -124,6 +130,20 @@ def parse_review_lines(indexed: DataFrame) -> DataFrame:
     return t.select("file_name", "line_index", _field(REVIEW_ID).alias("review_id"), *feats)
 
 
+def review_rows(indexed: DataFrame) -> DataFrame:
+    """The good data lines as review rows: the 15 fields, then file_name and line_index.
+
+    Fields are taken by position and left as written; a missing one is empty. The two
+    numeric ids are null where they don't read as 64-bit integers.
+    """
+    good = classify_lines(indexed).filter(F.col("_reason").isNull())
+    text = lambda i: F.coalesce(_field(i), F.lit(""))
+    fields = [
+        (parse_long(text(i)) if name in NUMBER_FIELDS else text(i)).alias(name) for i, name in enumerate(FIELDS)
+    ]
+    return good.select(*fields, "file_name", "line_index")
+
+
 def relative_path_pattern(root: str) -> str:
     """Regex matching the ``root`` prefix of a scanned file path."""
     return "^" + _regex_quote(_strip_scheme(root).rstrip("/")) + "/"
