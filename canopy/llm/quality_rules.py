@@ -150,13 +150,19 @@ def safe_cutoffs(
     """One row per stratum with labelled good documents: its strictest safe step per rule.
 
     ``texts`` comes from ``measured``; ``labels`` has the id and ``quality``. An id
-    labelled both good and bad counts as bad. A rule without a safe step has null.
+    labelled both good and bad counts as bad. An id with several rows is one label: each
+    rule sees the highest of their measures. A rule without a safe step has null.
     """
     good = labels.groupBy(id_col).agg(F.min("quality").alias("quality")).where("quality = 1").select(id_col)
-    held = texts.where("NOT base_failed").join(good, id_col)
-    rule = F.explode(F.array(*[F.struct(F.lit(m).alias("rule"), _step(m).alias("step")) for m in MEASURES]))
+    held = (
+        texts.where("NOT base_failed")
+        .join(good, id_col)
+        .groupBy(id_col)
+        .agg(F.min(stratum(lang_col, languages)).alias("stratum"), *[F.max(_step(m)).alias(f"{m}_step") for m in MEASURES])
+    )
+    rule = F.explode(F.array(*[F.struct(F.lit(m).alias("rule"), F.col(f"{m}_step").alias("step")) for m in MEASURES]))
     counts = (
-        held.select(stratum(lang_col, languages).alias("stratum"), rule.alias("r"))
+        held.select("stratum", rule.alias("r"))
         .groupBy("stratum", "r.rule", "r.step")
         .agg(F.count("*").alias("n"))
     )
@@ -188,7 +194,10 @@ def safe_cutoffs(
 
 
 def judged(texts: DataFrame, cutoffs: DataFrame, lang_col: str = "lang", languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
-    """``texts`` with ``kept``: false if the base rule failed or a measure reaches its cutoff."""
+    """``texts`` with ``kept``: false if the base rule failed or a measure reaches its cutoff.
+
+    An own column named kept is replaced.
+    """
     key = free_name(texts, "stratum")
     names = {m: free_name(texts, f"{m}_cut") for m in MEASURES}
     cuts = cutoffs.select(F.col("stratum").alias(key), *[F.col(m).alias(c) for m, c in names.items()])

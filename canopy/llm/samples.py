@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CHARS = 20_000  # longer texts aren't used for fitting; every text is scored whole
-
 
 def labelled_texts(
     docs: DataFrame,
@@ -35,7 +33,7 @@ def labelled_texts(
     for value in (0, 1):
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(rows)
         picked = part if picked is None else picked.union(part)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= MAX_CHARS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     found = texts.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     taken = found.orderBy(F.xxhash64("id"), "id").select("text", "label").limit(2 * rows).collect()
     return [r[0] for r in taken], [r[1] for r in taken], 0.5 if share is None else float(share)

@@ -1,6 +1,9 @@
+import hashlib
 import random
 import re
+from collections import Counter
 
+from canopy.llm import jobs
 from canopy.llm import personal_data as p
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -50,3 +53,13 @@ def test_masks_all_kinds_and_leaves_the_rest(spark):
     assert text[out[1].spans[0].start : out[1].spans[0].end] == "me.x@mail.example.org"
     assert out[2].text is None and out[2].spans == [] and out[3].text == ""
     assert out[4].text == "10 of 12 tokens" and out[4].spans == []
+
+
+def test_job_counts_and_lists_the_spans(spark, rows_by_id, odd):
+    want = {}
+    for r in spark.read.parquet(f"{odd}/documents.parquet").collect():
+        spans = plain_spans(r.text or "")
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        n = Counter(kind for kind, *_ in spans)
+        want[r.doc_id] = *(n[k] for k in p.KINDS[:4]), hashlib.sha256(listed.encode()).hexdigest()
+    assert rows_by_id(jobs.personal_data(spark, odd).drop("spans")) == want
