@@ -33,6 +33,8 @@ from canopy.llm import words as w
 from canopy.llm.columns import schema_with, without
 from canopy.operators.frames import materialize
 
+SLICE_BYTES = 1 << 19  # text that is aligned at once
+ROWS = 500  # documents whose links are counted at once
 PAIRS = 1 << 22  # linked pairs whose counts are sent to all tasks at once
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _SPACE = "▁"
@@ -104,7 +106,7 @@ def _align(ranks, model, text_col: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabularies(ranks.value, model.value)
         for batch in batches:
-            for part in w.slices(batch, text_col):
+            for part in w.slices(batch, text_col, SLICE_BYTES):
                 texts = part.column(text_col).to_pylist()
                 b = v.b.encode([t or "" for t in texts], num_threads=1)
                 nb = np.fromiter(map(len, b), np.int64, len(b))
@@ -166,9 +168,15 @@ def aligned(docs: DataFrame, ranks: bytes, model: bytes, text_col: str = "text")
     return docs.mapInArrow(_align(context.broadcast(ranks), context.broadcast(model), text_col), schema)
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each pair is linked in a batch."""
-    for batch in batches:
+    for batch in _few(batches):
         pair, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
         yield pa.RecordBatch.from_pydict({"pair": pa.array(pair), "n": pa.array(n.astype(np.int64))})
 
@@ -185,7 +193,7 @@ def pair_counts(links: DataFrame) -> DataFrame:
 def _rated(table):
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = table.value
-        for batch in batches:
+        for batch in _few(batches):
             lists = batch.column("links")
             link = lists.flatten().to_numpy()
             at = np.minimum(np.searchsorted(pair, link), max(len(pair) - 1, 0))

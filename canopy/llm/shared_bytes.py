@@ -24,6 +24,7 @@ nothing else. Then the whole span is the same everywhere, and step 2 leaves one
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,7 @@ SAMPLE = 250  # documents, about, that show which grams are common
 COMMON = 0.03  # share of the sample from which on a gram counts as common
 MOST_COMMON = 1 << 20  # grams that are told to all tasks
 CELLS = 1 << 29  # of the sketch, at most; each takes a bit in every task
+PARTS = 4  # of all anchors, one after the other, so that their spans take less disk at once
 SHARD = 4_000_000  # bytes of spans in one suffix array, about
 _SLICE = 1 << 23  # cells that are counted in one place
 _STEP = 1 << 20
@@ -261,13 +263,15 @@ def shared_runs(texts: DataFrame, window: int = WINDOW, shard: int = SHARD) -> D
     spans = materialize(spans).withColumn("content", F.xxhash64("bytes"))
     key = ["anchor", "content"]
     total = spans.agg(F.sum(F.col("n").cast("long") + (window - 1))).first()[0] or 0
-    firsts = materialize(spans.groupBy(*key).agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes")))
-    release_shuffles(spark)
-    marks = materialize(
-        firsts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(total // shard + 1)).alias("shard"))
-        .applyInPandas(_late(window), "anchor long, content long, owner long, late array<struct<start:int,n:int>>")
-    )
-    release_shuffles(spark)
+    parts = []
+    for part in range(PARTS):
+        own = spans.where(F.pmod(F.shiftright("anchor", 20), F.lit(PARTS)) == part)
+        firsts = own.groupBy(*key).agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes"))
+        shards = F.pmod(F.xxhash64("anchor"), F.lit(total // (PARTS * shard) + 1)).alias("shard")
+        late = "anchor long, content long, owner long, late array<struct<start:int,n:int>>"
+        parts.append(materialize(firsts.groupBy(shards).applyInPandas(_late(window), late)))
+        release_shuffles(spark)
+    marks = reduce(DataFrame.union, parts)
     run = F.when(F.col("id") > F.col("owner"), F.array(F.struct("start", "n"))).otherwise(
         F.transform("late", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["n"].alias("n")))
     )
