@@ -283,7 +283,9 @@ def shared_runs(texts: DataFrame, window: int = WINDOW, shard: int = SHARD) -> D
         .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )
     # Joined runs take so little room that Spark can often send them to the texts instead of dealing out both.
-    return materialize(runs.mapInArrow(_joined, runs.schema))
+    found = materialize(runs.mapInArrow(_joined, runs.schema))
+    release_shuffles(spark)
+    return found
 
 
 def _cut(text: str, runs: str, window: int):
