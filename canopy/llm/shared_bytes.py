@@ -263,25 +263,20 @@ def shared_runs(texts: DataFrame, window: int = WINDOW, shard: int = SHARD) -> D
     spans = materialize(spans).withColumn("content", F.xxhash64("bytes"))
     key = ["anchor", "content"]
     total = spans.agg(F.sum(F.col("n").cast("long") + (window - 1))).first()[0] or 0
+    run = F.when(F.col("id") > F.col("owner"), F.array(F.struct("start", "n"))).otherwise(
+        F.transform("late", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["n"].alias("n")))
+    )
     parts = []
     for part in range(PARTS):
         own = spans.where(F.pmod(F.shiftright("anchor", 20), F.lit(PARTS)) == part)
         firsts = own.groupBy(*key).agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes"))
         shards = F.pmod(F.xxhash64("anchor"), F.lit(total // (PARTS * shard) + 1)).alias("shard")
         late = "anchor long, content long, owner long, late array<struct<start:int,n:int>>"
-        parts.append(materialize(firsts.groupBy(shards).applyInPandas(_late(window), late)))
+        marks = materialize(firsts.groupBy(shards).applyInPandas(_late(window), late))
         release_shuffles(spark)
-    marks = reduce(DataFrame.union, parts)
-    run = F.when(F.col("id") > F.col("owner"), F.array(F.struct("start", "n"))).otherwise(
-        F.transform("late", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["n"].alias("n")))
-    )
-    runs = (
-        spans.drop("bytes")
-        .join(marks, key)
-        .select("id", "version", F.explode(run).alias("run"))
-        .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
-    )
+        parts.append(materialize(own.drop("bytes").join(marks, key).select("id", "version", F.explode(run).alias("run"))))
+        release_shuffles(spark)
+    runs = reduce(DataFrame.union, parts).groupBy("id", "version").agg(F.sort_array(F.collect_list("run")).alias("runs"))
     # Joined runs take so little room that Spark can often send them to the texts instead of dealing out both.
     found = materialize(runs.mapInArrow(_joined, runs.schema))
     release_shuffles(spark)
