@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.operators.ranking import running_sums
 from canopy.operators.stats import GAIN_DECIMALS, JOINT
 
 BUCKET_BITS = 12  # values that lie this close are summed up in one place
@@ -32,26 +33,8 @@ def two_way_gain(positive: Column, n: Column, all_positive: Column, total: Colum
     return _entropy(all_positive, total, total) - split
 
 
-def running_counts(values: DataFrame) -> DataFrame:
-    """``values`` (attribute, value, n, positive) with the sums of all smaller values.
-
-    Adds n_below and positive_below. Values are summed up in buckets of neighbours and the
-    buckets' own sums added, so that no task has to hold all values of an attribute.
-    """
-    bucketed = values.withColumn("_bucket", F.shiftright("value", BUCKET_BITS))
-    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    inside = earlier(Window.partitionBy("attribute", "_bucket").orderBy("value"))
-    before = earlier(Window.partitionBy("attribute").orderBy("_bucket"))
-    none = F.lit(0).cast("long")
-    sums = bucketed.groupBy("attribute", "_bucket").agg(F.sum("n").alias("_n"), F.sum("positive").alias("_p"))
-    offsets = sums.select("attribute", "_bucket", *[F.coalesce(F.sum(c).over(before), none).alias(c) for c in ("_n", "_p")])
-    running = {f"{c}_below": F.coalesce(F.sum(c).over(inside), none) for c in ("n", "positive")}
-    return (
-        bucketed.withColumns(running)
-        .join(offsets, ["attribute", "_bucket"])
-        .withColumns({"n_below": F.col("n_below") + F.col("_n"), "positive_below": F.col("positive_below") + F.col("_p")})
-        .drop("_bucket", "_n", "_p")
-    )
+def value_bucket(value: str) -> Column:
+    return F.shiftright(value, BUCKET_BITS)
 
 
 def best_cuts(values: DataFrame, fixed: dict[str, int], criteria: dict[str, str]) -> DataFrame:
@@ -72,7 +55,8 @@ def best_cuts(values: DataFrame, fixed: dict[str, int], criteria: dict[str, str]
         F.coalesce(F.sum(F.when(below, F.col("n"))), F.lit(0)).alias("fixed_n"),
         F.coalesce(F.sum(F.when(below, F.col("positive"))), F.lit(0)).alias("fixed_positive"),
     )
-    tried = running_counts(values).where("n_below > 0").join(F.broadcast(totals), "attribute")  # one row an attribute
+    below = running_sums(values, ["attribute"], "value", value_bucket("value"), ["n", "positive"])
+    tried = below.where("n_below > 0").join(F.broadcast(totals), "attribute")  # one row an attribute
     columns = ["total", "all_positive"]
     both = lambda p, n: {
         name: two_way_gain(F.col(p), F.col(n), F.col("all_positive"), F.col("total"), c) for name, c in criteria.items()

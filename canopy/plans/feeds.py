@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.columns import HELPFUL, parse_int
 from canopy.operators import features as feat
 from canopy.operators import sketches
 from canopy.operators import versions
 from canopy.operators.frames import materialize
+from canopy.operators.ranking import places
+from canopy.operators.tree import route
 from canopy.plans import training
 from canopy.plans.common import merge_versions, output_path, source_key, write_table
 from canopy.plans.reviews import profile_of
 from canopy.sources import lines
 from canopy.sources.tables import read_review_lines, read_reviews
 
+DAY = 86_400_000_000  # microseconds
+
 # --- delivered lines --------------------------------------------------------
 
 
@@ -136,17 +141,54 @@ def top_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.top_by_count(read_reviews(spark, data_dir))
 
 
+def current_features(reviews: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Features of each review's current version, stored, with the columns ``keep``.
+
+    Rows that don't parse have a ``_reason``; their unread values are in ``_raw``. Features
+    are taken before versions are compared, so review texts are never shuffled.
+    """
+    raw = F.struct("star_rating", "helpful_votes").alias("_raw")
+    fields = [F.col(c) for c in ("star_rating", "helpful_votes", "vine", "verified_purchase", "review_body")]
+    reduced = feat.with_parse_status(reviews).select(
+        "review_id", "received_at", "_reason", raw, *keep, *feat.feature_exprs(*fields)
+    )
+    return materialize(versions.latest_versions(reduced))
+
+
 def train_evaluate_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate on the current version of each review."""
     out = output_path(spark, "train_evaluate_current")
-    cols = ["review_id", "received_at", "star_rating", "helpful_votes", "vine",
-            "verified_purchase", "review_body"]
-    current = versions.latest_versions(read_reviews(spark, data_dir).select(*cols))
-    training.quarantine_reviews(current, f"{out}/quarantine")
-    counts = materialize(training.split_counts(feat.parse_reviews(current)))
+    current = current_features(read_reviews(spark, data_dir))
+    bad = current.where(F.col("_reason").isNotNull())
+    write_table(bad.select("review_id", "received_at", F.col("_reason").alias("reason"), "_raw.*"), f"{out}/quarantine")
+    counts = materialize(training.split_counts(current.where(F.col("_reason").isNull())))
     return training.evaluate_counts(spark, counts, out)
 
 
+def order_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's current reviews in the order that its page shows them.
+
+    More votes come first. Reviews with equal votes follow the chance of being helpful: the
+    share of helpful reviews among the training rows in the same leaf of the tree. Then the
+    newest comes first. The order is written as a table for the product pages.
+    """
+    counts = training.review_counts(spark, data_dir)
+    nodes, levels = training.fit_counts(counts, spark)
+    nodes = materialize(nodes)
+    leaf = lambda rows: route(rows, nodes, feat.FEATURES, max_depth=levels - 1)
+    helpful = F.sum(F.when(F.col(feat.TARGET) == HELPFUL, F.col("n")).otherwise(0))
+    chances = leaf(counts.where("is_train")).groupBy("leaf_id").agg((helpful / F.sum("n")).alias("chance"))
+    current = current_features(read_reviews(spark, data_dir), ["product_id"]).where(F.col("_reason").isNull())
+    votes = parse_int("_raw.helpful_votes").alias("votes")
+    rows = leaf(current).join(chances, "leaf_id", "left").select("product_id", "review_id", "received_at", votes, "chance")
+    # Popular products have very many reviews without votes; days split these up.
+    day = F.floor(F.unix_micros("received_at") / DAY)
+    group = F.struct(-F.col("votes").cast("long"), -F.coalesce("chance", F.lit(-1.0)), -day)
+    placed = places(materialize(rows), "product_id", group, [F.desc("received_at"), F.asc("review_id")])
+    placed = placed.select("product_id", F.col("place").cast("int").alias("place"), "review_id", "votes", "chance")
+    return write_table(placed, output_path(spark, "order_product_reviews"))
+
+
 # --- sketches ---------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canopy.functions.columns import HELPFUL, NOT_HELPFUL, UNKNOWN, category_key, is_train_key
 from canopy.operators import features as feat
 from canopy.operators import stats
+from canopy.operators.frames import materialize
 from canopy.sources.tables import read_reviews
 
 FEATURES = feat.FEATURES
@@ -296,13 +297,15 @@ def leaf_decision(spark: SparkSession, data_dir: str, threshold: int = 500) -> D
 
 def gain_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["category"]
-    g = stats.gains_of(_cells(_combos(spark, data_dir, keys), keys), TARGET, keys)
+    combos = materialize(_combos(spark, data_dir, keys))  # gains use the counts several times
+    g = stats.gains_of(_cells(combos, keys), TARGET, keys)
     return g.select("category", "attribute", "n_rows", "gain_joint", "gain_shannon")
 
 
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["category"]
-    g = stats.gains_of(_cells(_combos(spark, data_dir, keys, train_only=True), keys), TARGET, keys)
+    combos = materialize(_combos(spark, data_dir, keys, train_only=True))  # gains use the counts several times
+    g = stats.gains_of(_cells(combos, keys), TARGET, keys)
     g = g.join(F.broadcast(stats.attribute_list(spark, FEATURES)), "attribute")
     best = stats.best_attribute(g, "gain_joint", keys)
     n = g.groupBy("category").agg(F.first("n_rows").alias("n_rows"))

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.columns import fold_of, is_train_key
+from canopy.functions.columns import category_key, fold_of, is_train_key
 from canopy.operators import evaluation as ev
 from canopy.operators import features as feat
 from canopy.operators import models as mdl
 from canopy.operators.frames import materialize
 from canopy.operators.pruning import prune_tree as pruned
+from canopy.operators.stats import combo_counts
 from canopy.operators.tree import NODE_COLUMNS, fit_tree, route, tree_size
 from canopy.plans.common import current_table, merge_versions, output_path, source_key, write_table
 from canopy.plans.stored import MODEL_ATTRIBUTES, stored_models
@@ -120,6 +121,39 @@ def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("quarter_start", "n_train", "n_test", "root_attribute", "n_correct", "accuracy")
 
 
+def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's reviews differ from all earlier ones, per attribute.
+
+    ``drift`` is the Jensen-Shannon divergence in bits of the value shares: 0 for equal
+    shares, 1 for no value in common. A value that the month lacks adds half its earlier
+    share, so only values that occur in a month are looked at, not all values of all months.
+    """
+    month = F.to_date(F.date_trunc("month", F.to_utc_timestamp("received_at", F.current_timezone())))
+    attributes = [*feat.ATTRIBUTES, "product_category"]
+    rows = feat.parse_reviews(read_reviews(spark, data_dir), ["received_at", "product_category"])
+    rows = rows.select(month.alias("month"), category_key("product_category").alias("product_category"), *feat.ATTRIBUTES)
+    counts = materialize(
+        combo_counts(rows, attributes, ["month"])
+        .unpivot(["month", "n"], attributes, "attribute", "value")
+        .groupBy("month", "attribute", "value")
+        .agg(F.sum("n").alias("n"))
+    )
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy("month", "attribute").agg(F.sum("n").alias("n_rows"))
+    sizes = sizes.withColumn("n_before", F.sum("n_rows").over(earlier("attribute"))).where("n_before > 0")
+    seen = counts.withColumn("_before", F.coalesce(F.sum("n").over(earlier("attribute", "value")), F.lit(0)))
+    p, q = F.col("n") / F.col("n_rows"), F.col("_before") / F.col("n_before")
+    bits = lambda share: F.when(share > 0, -share * F.log2(share)).otherwise(0.0)
+    shared = F.sum(bits((p + q) / 2) - (bits(p) + bits(q)) / 2)
+    missing = (F.col("n_before") - F.sum("_before")) / F.col("n_before") / 2
+    drift = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.round(shared + missing, 9)))
+    return (
+        seen.join(sizes, ["month", "attribute"])
+        .groupBy("month", "attribute", "n_rows", "n_before")
+        .agg(drift.alias("drift"))
+    )
+
+
 def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a newly trained tree with the sound stored models and put the best into service.
 
