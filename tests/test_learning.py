@@ -247,3 +247,28 @@ def test_paired_predictions(spark, odd, rows):
     guess = lambda r: nodes[_path(nodes, r)[-1]]["prediction"]
     want = [(r.review_id, r.helpful_vote, guess(r), guess(r) == r.helpful_vote) for r in rows if not r.train]
     same(training.pair_predictions(spark, odd).collect(), want)
+
+
+def test_current_versions(spark, odd, rows):
+    latest = {r.review_id: r.received_at for r in feeds.upsert_reviews(spark, odd).collect()}
+    current = {r.review_id: r for r in rows if latest[r.review_id] == r.received_at}.values()
+    train, test = ([r for r in current if r.train == side] for side in (True, False))
+    nodes = _tree(train)
+    got = feeds.train_evaluate_current(spark, odd).first()
+    assert (got.n_train, got.n_test, got.n_nodes, got.n_correct) == (len(train), len(test), len(nodes), _right(nodes, test))
+    bad = spark.read.parquet(f"{spark.conf.get('spark.canopy.output.dir')}/train_evaluate_current/quarantine")
+    assert bad.count() == len(latest) - len(current)
+    raw = {(r.review_id, r.reason, r.star_rating, r.helpful_votes) for r in reviews.validate_reviews(spark, odd).collect()}
+    assert {(r.review_id, r.reason, r.star_rating, r.helpful_votes) for r in bad.collect()} <= raw
+
+
+def test_trees_by_category(spark, odd, rows):
+    groups = defaultdict(lambda: ([], []))
+    for r in rows:
+        groups[r.product_category.strip().lower()][r.train].append(r)
+    want = []
+    for category, (test, train) in groups.items():
+        nodes = _tree(train) if train else {}
+        right = _right(nodes, test) if train else 0
+        want.append((category, len(train), len(test), len(nodes), right, right / len(test) if test else None))
+    same(training.train_evaluate_by_category(spark, odd).collect(), want)

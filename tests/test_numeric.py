@@ -140,7 +140,7 @@ def test_drift(spark, odd, rows):
             n, k = now.total(), old.total()
             middle = [now[v] / n / 2 + old[v] / k / 2 for v in now | old]
             drift = entropy(middle) - (entropy(now.values()) + entropy(old.values())) / 2
-            want.append((m, attribute, n, k, drift))
+            want.append((m, attribute, n, k, round(drift, 9)))
     same(validation.monthly_drift(spark, odd).collect(), want)
 
 
