@@ -1,8 +1,8 @@
 """Streaming jobs over the review table of a data folder.
 
-Each function streams ``<data_dir>/reviews.parquet`` (files matching the
-table name, in file order), runs the job until every available row has
-arrived, and returns its result table. Outputs and checkpoints live under
+Each function streams ``<data_dir>/reviews.parquet`` (a single file, or a folder
+of files in file order), runs the job until every available row has arrived,
+and returns its result table. Outputs and checkpoints live under
 ``canopy.plans.common.output_root``; running a function again resumes from
 its checkpoint and processes nothing twice.
 """
@@ -18,6 +18,7 @@ from canopy.operators import models as mdl
 from canopy.operators.features import parse_reviews
 from canopy.plans.common import output_path
 from canopy.plans.stored import MODEL_ATTRIBUTES, stored_models
+from canopy.sources.tables import is_folder, table_path
 from canopy.streaming import reviews as sr
 
 STREAM_MODEL = "helpful-2015-08-a"
@@ -35,6 +36,10 @@ def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review table as a stream. Spark streams folders only, so a single file is picked from its own."""
+    path = table_path(data_dir, "reviews")
+    if is_folder(spark, path):
+        return sr.table_stream(spark, path, "*")
     return sr.table_stream(spark, data_dir, "reviews.parquet")
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch results, across batches and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,10 +9,11 @@ import pytest
 
 from canopy.operators import features as feat
 from canopy.operators import versions
-from canopy.plans import reviews, training
+from canopy.plans import reviews, streams, training
 from canopy.streaming import reviews as sr
 
 from compare import normalize
+from fixtures import REVIEW_COLUMNS, review_row
 
 
 def _chunks(src_dir, dest, parts, start=0, stop=None):
@@ -134,3 +136,43 @@ def test_file_ingest_handles_each_file_once(spark, sf0001):
     _same(sr.read_batches(spark, f"{out}/features", want.schema), want)
     bad = lines.validate_review_lines(indexed)
     _same(sr.read_batches(spark, f"{out}/quarantine", bad.schema), bad)
+
+
+@pytest.fixture(scope="module")
+def two_layouts(spark):
+    """The same made-up tables twice: reviews in one file, and in a folder of three."""
+    days = [dt.datetime(2015, 8, 1 + k // 9, 12) for k in range(40)]
+    rows = [
+        review_row(f"R{k % 35}", star=str(k % 5 + 1), votes=str(k % 3), vine="YN"[k % 2], received=day, date=f"2015-08-{k % 4 + 1:02d}")
+        for k, day in enumerate(days)
+    ]
+    table = spark.createDataFrame(rows + rows[:5], REVIEW_COLUMNS).toArrow()
+    model = [
+        ("r", None, 0, None, None, "vine", 0.1, None, 40),
+        ("r.00", "r", 1, "vine", "true", None, None, "Helpful", 20),
+        ("r.01", "r", 1, "vine", "false", None, None, "Not Helpful", 20),
+    ]
+    nodes = spark.createDataFrame([(streams.STREAM_MODEL, *node) for node in model], (
+        "model_id string, node_id string, parent_id string, depth int, edge_attribute string, "
+        "edge_value string, split_attribute string, gain double, prediction string, n_rows bigint"
+    )).toArrow()
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    single, several = os.path.join(work, "single"), os.path.join(work, "several")
+    for folder in (single, several):
+        os.makedirs(folder)
+        pq.write_table(nodes, os.path.join(folder, "tree_nodes.parquet"))
+    pq.write_table(table, os.path.join(single, "reviews.parquet"))
+    os.makedirs(os.path.join(several, "reviews.parquet"))
+    for k in range(3):
+        pq.write_table(table.slice(15 * k, 15), os.path.join(several, "reviews.parquet", f"part-{k}.parquet"))
+    return single, several
+
+
+@pytest.mark.parametrize("job", [
+    streams.streaming_accuracy_by_day,
+])
+def test_a_table_may_be_a_folder_of_files(spark, two_layouts, job):
+    single, several = two_layouts
+    want = job(spark, single)
+    assert want.count()
+    _same(job(spark, several), want)
