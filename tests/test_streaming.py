@@ -172,6 +172,7 @@ def two_layouts(spark):
     streams.streaming_accuracy_by_day,
     streams.streaming_daily_label_counts,
     streams.streaming_dedupe_reviews,
+    streams.streaming_information_gain,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, two_layouts, job):
     single, several = two_layouts
