@@ -175,6 +175,7 @@ def two_layouts(spark):
     streams.streaming_information_gain,
     streams.streaming_ingest_reviews,
     streams.streaming_refit_tree,
+    streams.streaming_score_reviews,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, two_layouts, job):
     single, several = two_layouts
