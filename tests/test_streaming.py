@@ -176,6 +176,7 @@ def two_layouts(spark):
     streams.streaming_ingest_reviews,
     streams.streaming_refit_tree,
     streams.streaming_score_reviews,
+    streams.streaming_upsert_reviews,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, two_layouts, job):
     single, several = two_layouts
