@@ -177,6 +177,7 @@ def two_layouts(spark):
     streams.streaming_refit_tree,
     streams.streaming_score_reviews,
     streams.streaming_upsert_reviews,
+    streams.streaming_value_counts,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, two_layouts, job):
     single, several = two_layouts
