@@ -47,16 +47,14 @@ CELLS = 1 << 29  # of the sketch, at most; each takes a bit in every task
 PARTS = 4  # of all anchors, one after the other, so that their spans take less disk at once
 SHARD = 4_000_000  # bytes of spans in one suffix array, about
 _SLICE = 1 << 23  # cells that are counted in one place
-_STEP = 1 << 20
+_STEP = 1 << 17  # strings that are hashed together, few enough for a processor's cache
 _LAST = np.uint64(1 << 63)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
     """A hash of the GRAM bytes from each place on; the top bit stays free."""
-    wide = data.astype(np.uint64)
-    for k in (1, 2, 4):
-        wide = wide[:-k] | wide[k:] << np.uint64(8 * k)
+    wide = suffix_arrays.eights(data)[:-7].copy()
     size = 8
     while size < GRAM:
         wide = w.mix(wide[:-size] * _ODD + wide[size:])
@@ -64,6 +62,19 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return wide >> np.uint64(1)
 
 
+def _marked(grams: np.ndarray, common: np.ndarray) -> None:
+    """Set the top bit of each gram that is common, so that others have smaller hashes."""
+    if not len(common):
+        return
+    # Few grams pass a look at their last bits; only those are searched for.
+    table = np.zeros(1 << max(12, (4 * len(common)).bit_length()), bool)
+    last = np.uint64(len(table) - 1)
+    table[(common & last).view(np.int64)] = True
+    maybe = np.flatnonzero(table[(grams & last).view(np.int64)])
+    place = np.minimum(np.searchsorted(common, grams[maybe]), len(common) - 1)
+    grams[maybe[common[place] == grams[maybe]]] |= _LAST
+
+
 def _spans(column: pa.Array, window: int, common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Row, anchor, first byte, number of strings and bytes of each span, in steps of bounded memory."""
     data, rows = w.buffers(column)
@@ -71,24 +82,24 @@ def _spans(column: pa.Array, window: int, common: np.ndarray) -> Iterator[tuple[
         part = data[at : at + _STEP + window - 1]
         n = len(part) - window + 1
         low = _grams(part)
-        if len(common):
-            place = np.minimum(np.searchsorted(common, low), len(common) - 1)
-            low = np.where(common[place] == low, low | _LAST, low)
+        _marked(low, common)
         wide, want = 1, window - GRAM + 1
         while 2 * wide <= want:
             low = np.minimum(low[:-wide], low[wide:])
             wide *= 2
         if wide < want:
             low = np.minimum(low[: wide - want], low[want - wide :])
-        row = np.searchsorted(rows, np.arange(at, at + n), "right") - 1 if len(rows) > 2 else np.zeros(n, int)
-        whole = np.arange(at + window, at + window + n) <= rows[row + 1]
+        # No string starts in the last bytes of a row, so spans never go on into the next one.
+        ends = np.repeat(rows[1:], np.diff(np.clip(rows, at, at + n)))
+        whole = np.arange(at + window, at + window + n) <= ends
         new, last = whole.copy(), whole.copy()
         edge = low[1:] != low[:-1]
-        new[1:] &= ~whole[:-1] | edge | (row[1:] != row[:-1])
-        last[:-1] &= ~whole[1:] | edge | (row[1:] != row[:-1])
+        new[1:] &= ~whole[:-1] | edge
+        last[:-1] &= ~whole[1:] | edge
         a, b = np.flatnonzero(new), np.flatnonzero(last) + 1
         if len(a):
-            yield row[a], low[a], at + a - rows[row[a]], b - a, part, a
+            row = np.searchsorted(rows, at + a, "right") - 1
+            yield row, low[a], at + a - rows[row], b - a, part, a
 
 
 def _common(window: int):
@@ -204,7 +215,7 @@ def _late(window: int):
         first = np.cumsum(length + 1) - length
         suffixes = suffix_arrays.order(text, window)
         same = suffix_arrays.common_prefixes(text, suffixes, window)[suffixes] >= window
-        span = np.append(np.repeat(np.arange(len(raw)), length + 1), len(raw) - 1)[suffixes]
+        span = np.append(np.repeat(np.arange(len(raw), dtype=np.int32), length + 1), np.int32(len(raw) - 1))[suffixes]
         at = suffixes - first[span]
         fits = (at >= 0) & (at + window <= length[span])
         # Suffixes that share a string of window bytes lie side by side.

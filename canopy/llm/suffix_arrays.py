@@ -21,6 +21,34 @@ from __future__ import annotations
 import numpy as np
 
 
+def eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, the first byte lowest; zeros follow the end.
+
+    This is a view of a padded copy and takes no more room than the text.
+    """
+    return np.ndarray(len(text), "<u8", np.append(text, np.zeros(7, np.uint8)), 0, 1)
+
+
+def _agree(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many characters the suffixes at ``a`` and ``b`` share; counts above ``most`` may be too low.
+
+    The text ends with its only byte 0, so two suffixes differ before either ends.
+    """
+    eight = eights(text)
+    shared = np.zeros(len(a), np.int32)
+    open_ = np.arange(len(a), dtype=np.int32)
+    step = 0
+    while len(open_):
+        other = eight[a + step] ^ eight[b + step]
+        # The lowest bit that differs shows the first byte that does; a power of two is exact as a float.
+        bit = np.frexp((other & (~other + np.uint64(1))).astype(np.float64))[1] - 1
+        shared[open_] = step + np.where(other == 0, 8, bit >> 3)
+        step += 8
+        go = (other == 0) & (most[open_] >= step)
+        open_, a, b = open_[go], a[go], b[go]
+    return shared
+
+
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next; the last one counts as smaller."""
     change = np.flatnonzero(text[1:] != text[:-1])
@@ -96,13 +124,9 @@ def _numbered(text: np.ndarray, places: np.ndarray, ordered: np.ndarray) -> np.n
     length[places[:-1]] = np.diff(places)
     a, b = ordered[:-1], ordered[1:]
     differs = length[a] != length[b]
-    open_ = np.flatnonzero(~differs)
-    step = 0
-    while len(open_):
-        other = text[a[open_] + step] != text[b[open_] + step]
-        differs[open_[other]] = True
-        step += 1
-        open_ = open_[~other & (length[a[open_]] >= step)]
+    alike = np.flatnonzero(~differs)
+    a, b = a[alike], b[alike]
+    differs[alike] = _agree(text, a, b, length[a]) <= length[a]
     number = np.empty(len(text), np.int64)
     number[ordered] = np.concatenate([[0], np.cumsum(differs)])
     return number[places]
@@ -146,25 +170,17 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.nda
 
     Lengths stop at ``most``. In text order (permuted) they fall by one from place to
     place wherever both suffixes move on together past equal characters, so only the first
-    place of such a run is compared character by character.
+    place of such a run is compared.
     """
     n = len(text)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[suffixes[1:]] = suffixes[:-1]
     starts = np.ones(n, bool)
     starts[1:] = (before[1:] != before[:-1] + 1) | (before[:-1] < 0) | (text[:-1] != text[before[:-1]])
-    first = np.flatnonzero(starts)
-    run = np.diff(first, append=n)
-    need = run + most
-    shared = np.zeros(len(first), np.int64)
-    open_ = np.flatnonzero(before[first] >= 0)
-    step = 0
-    while len(open_):
-        a, b = first[open_] + step, before[first[open_]] + step
-        inside = np.maximum(a, b) < n
-        open_, a, b = open_[inside], a[inside], b[inside]
-        open_ = open_[(text[a] == text[b]) & (need[open_] > step)]
-        step += 1
-        shared[open_] = step
-    gone = np.arange(n) - np.repeat(first, run)
+    first = np.flatnonzero(starts).astype(np.int32)
+    run = np.diff(first, append=np.int32(n))
+    shared = np.zeros(len(first), np.int32)
+    follows = np.flatnonzero(before[first] >= 0)
+    shared[follows] = _agree(text, first[follows], before[first[follows]], run[follows] + most)
+    gone = np.arange(n, dtype=np.int32) - np.repeat(first, run)
     return np.clip(np.repeat(shared, run) - gone, 0, most)

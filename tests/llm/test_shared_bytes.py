@@ -79,3 +79,13 @@ def test_repeated_ids_null_ids_and_own_columns(spark):
     assert {r.runs: r.n_removed for r in out.collect()} == {1: 0, 2: 0, 3: 0, 4: len(text)}
     empty = shared_bytes.remove_shared(spark.createDataFrame([], "doc_id long, text string"))
     assert empty.collect() == []
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+def test_exactly_the_common_grams_are_marked(n):
+    rng = np.random.default_rng(n)
+    grams = rng.integers(0, 1 << 63, 20_000, np.uint64)
+    common = np.sort(grams[:n])
+    want = np.where(np.isin(grams, common), grams | np.uint64(1 << 63), grams)
+    shared_bytes._marked(grams, common)
+    assert (grams == want).all()
